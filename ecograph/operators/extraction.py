@@ -38,7 +38,11 @@ def chosen_replies(replies: DataFrame) -> DataFrame:
 
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per element of each article's chosen reply, before any cleaning."""
-    ch = chosen_replies(replies)
+    return parse_chosen(chosen_replies(replies))
+
+
+def parse_chosen(ch: DataFrame) -> DataFrame:
+    """Triples of already chosen replies (gkg_id, url, event_timestamp, reply)."""
     cleaned = clean_reply(F.col("reply"))
     ch = ch.withColumn("status", reply_status(F.col("reply"))).filter(F.col("status") == "ok")
     ch = ch.withColumn("elements", reply_elements(cleaned))
@@ -65,10 +69,7 @@ def reply_rejects(replies: DataFrame) -> DataFrame:
     'call_failed' when no call succeeded (call_id of the latest failed call);
     otherwise the chosen reply's 'not_array', 'bad_element' or 'invalid_json'.
     """
-    ch = chosen_replies(replies).withColumn("reason", reply_status(F.col("reply")))
-    bad = ch.filter(F.col("reason").isin("not_array", "bad_element", "invalid_json")).select(
-        "gkg_id", "reason", "call_id"
-    )
+    bad = chosen_rejects(chosen_replies(replies))
     ok_ids = replies.filter(F.col("error").isNull() & F.col("reply").isNotNull()).select("gkg_id").distinct()
     failed = (
         replies.join(ok_ids, "gkg_id", "left_anti")
@@ -79,6 +80,12 @@ def reply_rejects(replies: DataFrame) -> DataFrame:
     return bad.unionByName(failed).select("gkg_id", F.lit("reply").alias("stage"), "reason", "call_id")
 
 
+def chosen_rejects(ch: DataFrame) -> DataFrame:
+    """(gkg_id, reason, call_id) of chosen replies that cannot be parsed."""
+    return ch.withColumn("reason", reply_status(F.col("reply"))).filter(
+        F.col("reason").isin("not_array", "bad_element", "invalid_json")).select("gkg_id", "reason", "call_id")
+
+
 def gazetteer_by_name(gazetteer: DataFrame) -> DataFrame:
     """One row per place-name key: the place with the lowest id."""
     g = gazetteer.withColumn("name_key", place_name_key(F.col("name")))

@@ -525,3 +525,64 @@ def approx_vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     _, res = _embedded_store(spark, data_dir)
     kg = res.appended
     return vectors.vector_top_k(spark, kg, _relationship_queries(kg), 10, exact=False)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_dedup_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The news feed with re-delivered records dropped, via a checkpointed stream."""
+    from ecograph.sources.schemas import NEWS_INDEX
+    from ecograph.streaming import jobs
+
+    run = new_run_dir(spark, "stream-dedup")
+    jobs.dedup_news(spark, data_dir, f"{run}/news_dedup", f"{run}/_checkpoint")
+    return spark.read.schema(NEWS_INDEX).parquet(f"{run}/news_dedup")
+
+
+def stream_select_news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous selection of region- and theme-matching records."""
+    from ecograph.streaming import jobs
+
+    run = new_run_dir(spark, "stream-select")
+    jobs.select_news_stream(spark, data_dir, f"{run}/selected", f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/selected")
+
+
+def stream_theme_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly theme counts from the news stream, tolerating two days of lateness."""
+    from ecograph.streaming import jobs
+
+    run = new_run_dir(spark, "stream-themes")
+    jobs.theme_counts_stream(spark, data_dir, f"{run}/theme_counts", f"{run}/_checkpoint")
+    return jobs.read_theme_counts(spark, f"{run}/theme_counts")
+
+
+def stream_parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of the latest successful reply per article, maintained from the reply stream."""
+    from ecograph.streaming import jobs
+
+    run = new_run_dir(spark, "stream-replies")
+    jobs.parse_replies_stream(spark, data_dir, f"{run}/out", f"{run}/_checkpoint")
+    t = jobs.read_stream_triples(spark, f"{run}/out")
+    return t.select("gkg_id", "triple_pos", "subject_entity", "relationship", "object_entity", "latitude", "longitude")
+
+
+def stream_richness_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species richness around places kept current from the occurrence stream."""
+    from ecograph.streaming import jobs
+
+    run = new_run_dir(spark, "stream-richness")
+    gaz = _t(spark, data_dir).gazetteer
+    jobs.richness_stream(spark, data_dir, gaz, f"{run}/richness", f"{run}/_checkpoint")
+    return jobs.read_richness(spark, f"{run}/richness", gaz)
+
+
+def ingest_occurrences_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load occurrence files once into a clean table (run twice: the second run adds nothing)."""
+    from ecograph.streaming import jobs
+
+    run = new_run_dir(spark, "ingest-occ")
+    for _ in range(2):
+        jobs.ingest_occurrences(spark, data_dir, f"{run}/out", f"{run}/_checkpoint")
+    return spark.read.parquet(f"{run}/out/clean").select(*jobs.OCC_CLEAN_COLUMNS)
