@@ -58,10 +58,12 @@ def is_json_object(cleaned: Column) -> Column:
     return F.coalesce(cleaned.startswith("{") & keys.isNotNull(), F.lit(False))
 
 
-def reply_status(reply: Column) -> Column:
-    """'ok', 'empty', 'not_array', 'bad_element' or 'invalid_json' for a non-null reply."""
-    cleaned = clean_reply(reply)
-    elements = reply_elements(cleaned)
+def _let(value: Column, body) -> Column:
+    return F.transform(F.array(value), body)[0]
+
+
+def status_of_cleaned(cleaned: Column, elements: Column) -> Column:
+    """'ok', 'empty', 'not_array', 'bad_element' or 'invalid_json' of a cleaned reply and its elements."""
     return (
         F.when(elements.isNull() & is_json_object(cleaned), F.lit("not_array"))
         .when(elements.isNull(), F.lit("invalid_json"))
@@ -71,6 +73,11 @@ def reply_status(reply: Column) -> Column:
     )
 
 
+def reply_status(reply: Column) -> Column:
+    """'ok', 'empty', 'not_array', 'bad_element' or 'invalid_json' for a non-null reply."""
+    return _let(clean_reply(reply), lambda c: _let(reply_elements(c), lambda e: status_of_cleaned(c, e)))
+
+
 def parse_element(element: Column) -> Column:
     """Struct of the nine keys read as text by exact name; missing keys are null."""
     return F.from_json(element, _ELEMENT_SCHEMA, _JSON_OPTS)

@@ -67,6 +67,11 @@ def _decode_numeric_entities(col: Column) -> Column:
     return F.aggregate(matches, col, lambda acc, m: F.replace(acc, m, decoded(m)))
 
 
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.transform(F.array(value), body)[0]
+
+
 def html_to_text(html: Column) -> Column:
     """Main body text of a page.
 
@@ -74,25 +79,33 @@ def html_to_text(html: Column) -> Column:
     element, the inside of the first one is kept (to its closing tag, else to the end);
     otherwise the body without nav, header, footer and aside. Block-tag boundaries and
     ``<br>`` become whitespace, other tags are removed, entities are decoded (``&amp;``
-    last) and whitespace runs collapse to one space.
+    last) and whitespace runs collapse to one space. Each intermediate string is
+    computed once (bound as a lambda variable).
     """
-    s = F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>", "")
-    s = F.regexp_replace(s, r"(?is)<style\b.*?</style\s*>", "")
-    s = F.regexp_replace(s, r"(?s)<!--.*?-->", "")
-    article = F.regexp_extract(s, r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|\z)", 1)
-    body = F.when(
-        s.rlike(r"(?i)<body\b"),
-        F.regexp_extract(s, r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|\z)", 1),
-    ).otherwise(s)
-    body = F.regexp_replace(body, r"(?is)<(nav|header|footer|aside)\b[^>]*>.*?</\1\s*>", "")
-    s = F.when(s.rlike(r"(?i)<article\b"), article).otherwise(body)
-    s = F.regexp_replace(s, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", " ")
-    s = F.regexp_replace(s, r"<[^>]*>", "")
-    for ent, ch in NAMED_ENTITIES:
-        s = F.replace(s, F.lit(ent), F.lit(ch))
-    s = _decode_numeric_entities(s)
-    s = F.replace(s, F.lit("&amp;"), F.lit("&"))
-    return collapse_ws(s)
+    s0 = F.regexp_replace(html, r"(?is)<script\b.*?</script\s*>", "")
+    s0 = F.regexp_replace(s0, r"(?is)<style\b.*?</style\s*>", "")
+    s0 = F.regexp_replace(s0, r"(?s)<!--.*?-->", "")
+
+    def main_part(s):
+        article = F.regexp_extract(s, r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|\z)", 1)
+        body = F.when(
+            s.rlike(r"(?i)<body\b"),
+            F.regexp_extract(s, r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|\z)", 1),
+        ).otherwise(s)
+        body = F.regexp_replace(body, r"(?is)<(nav|header|footer|aside)\b[^>]*>.*?</\1\s*>", "")
+        return F.when(s.rlike(r"(?i)<article\b"), article).otherwise(body)
+
+    def to_text(s):
+        t = F.regexp_replace(s, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", " ")
+        t = F.regexp_replace(t, r"<[^>]*>", "")
+        for ent, ch in NAMED_ENTITIES:
+            t = F.replace(t, F.lit(ent), F.lit(ch))
+        return t
+
+    def finish(t):
+        return collapse_ws(F.replace(_decode_numeric_entities(t), F.lit("&amp;"), F.lit("&")))
+
+    return _let(s0, lambda s: _let(to_text(_let(main_part(s), lambda m: m)), finish))
 
 
 # Grammatical articles dropped from entity names.

@@ -17,7 +17,9 @@ from ecograph.functions.replies import (
     parse_element,
     reply_elements,
     reply_status,
+    status_of_cleaned,
 )
+from ecograph.functions.embedding import let
 from ecograph.functions.text import normalize_entity, place_name_key, strip_ws
 
 MIN_TEXT_CHARS = 100
@@ -43,9 +45,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
 def parse_chosen(ch: DataFrame) -> DataFrame:
     """Triples of already chosen replies (gkg_id, url, event_timestamp, reply)."""
-    cleaned = clean_reply(F.col("reply"))
-    ch = ch.withColumn("status", reply_status(F.col("reply"))).filter(F.col("status") == "ok")
-    ch = ch.withColumn("elements", reply_elements(cleaned))
+    # Elements of usable replies only; posexplode of a null array yields no rows, so no
+    # separate filter re-evaluates the cleaning and parsing.
+    usable = let(clean_reply(F.col("reply")), lambda c: let(
+        reply_elements(c), lambda e: F.when(status_of_cleaned(c, e) == "ok", e)))
+    ch = ch.withColumn("elements", usable)
     rows = ch.select(
         "gkg_id", "url", "event_timestamp", F.posexplode("elements").alias("triple_pos", "element")
     )
