@@ -117,15 +117,18 @@ def ground_locations(triples: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Each input row is kept once (the gazetteer side is unique per name key).
     """
     g = gazetteer_by_name(gazetteer)
-    t = triples.withColumn("name_key", place_name_key(F.col("location_context")))
-    j = t.join(g, "name_key", "left")
+    # Name keys are computed once per distinct place text, not once per triple.
+    names = triples.select("location_context").filter(F.col("location_context").isNotNull()).distinct()
+    keyed = names.withColumn("name_key", place_name_key(F.col("location_context"))).join(g, "name_key").drop(
+        "name_key")
+    j = triples.join(keyed, "location_context", "left")
     missing = F.col("latitude").isNull() | F.col("longitude").isNull()
     cc = clean_country(F.col("country_code"))
     return (
         j.withColumn("latitude_f", F.when(missing, F.col("g_lat")).otherwise(F.col("latitude")))
         .withColumn("longitude_f", F.when(missing, F.col("g_lon")).otherwise(F.col("longitude")))
         .withColumn("country_code", F.coalesce(cc, F.col("g_cc")))
-        .drop("latitude", "longitude", "name_key", "g_lat", "g_lon", "g_cc")
+        .drop("latitude", "longitude", "g_lat", "g_lon", "g_cc")
         .withColumnRenamed("latitude_f", "latitude")
         .withColumnRenamed("longitude_f", "longitude")
     )

@@ -23,12 +23,14 @@ def entity_vertices(graph: DataFrame) -> DataFrame:
     return s.unionByName(o).filter(F.col("id").isNotNull()).distinct()
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 300, unroll: int = 8) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             max_iter: int = 400, check_every: int = 5) -> DataFrame:
     """PageRank summing to 1; a vertex without out-edges spreads its rank over all vertices.
 
-    Iterates to a fixed point: stops when the largest relative change in a block of
-    ``unroll`` iterations is below ``tol``.
+    Each iteration is one join and one partial aggregate over the previous ranks,
+    which are checkpointed so the plan never grows. The rank held by vertices without
+    out-edges is a scalar per iteration. Stops when the largest relative change over
+    an iteration is below ``tol``.
     """
     n = vertices.count()
     if n == 0:
@@ -37,46 +39,43 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     norm_edges = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("w_total")).alias("p")).checkpoint()
     has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
     base = vertices.join(has_out, "id", "left").select(
-        "id", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("pr")).checkpoint()
-    ranks = base
-    it = 0
-    while it < max_iter:
-        prev = ranks
-        for _ in range(unroll):
-            dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0)).alias("d")).withColumn(
-                "_k", F.lit(1))
-            contrib = ranks.join(norm_edges, ranks.id == norm_edges.src).groupBy("dst").agg(
-                F.sum(F.col("pr") * F.col("p")).alias("c"))
-            nxt = base.select("id", "has_out").join(contrib, base.id == contrib.dst, "left").withColumn("_k", F.lit(1))
-            nxt = nxt.join(F.broadcast(dangling), "_k").select(
-                "id", "has_out",
-                (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.col("d") / F.lit(n)))
-                .alias("pr"))
+        "id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
+    ranks = base.withColumn("pr", F.lit(1.0 / n)).checkpoint()
+    for it in range(1, max_iter + 1):
+        dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0))).first()[0]
+        contrib = ranks.join(norm_edges, ranks.id == norm_edges.src).groupBy("dst").agg(
+            F.sum(F.col("pr") * F.col("p")).alias("c"))
+        nxt = base.join(contrib, base.id == contrib.dst, "left").select(
+            "id", "has_out",
+            (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + F.lit(dangling / n)))
+            .alias("pr")).checkpoint()
+        if it % check_every == 0:
+            change = nxt.alias("a").join(ranks.alias("b"), "id").agg(
+                F.max(F.abs(F.col("a.pr") - F.col("b.pr")) / F.col("a.pr"))).first()[0]
+            ranks = nxt
+            if change is not None and change < tol:
+                break
+        else:
             ranks = nxt
-            it += 1
-        ranks = ranks.checkpoint()
-        change = ranks.alias("a").join(prev.alias("b"), "id").agg(
-            F.max(F.abs(F.col("a.pr") - F.col("b.pr")) / F.col("a.pr")).alias("m")).first()["m"]
-        if change is not None and change < tol:
-            break
     return ranks.select("id", F.col("pr").alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, unroll: int = 4, max_iter: int = 1000) -> DataFrame:
-    """Per vertex: the smallest vertex id (code-point order) of its undirected component."""
+def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+    """Per vertex: the smallest vertex id (code-point order) of its undirected component.
+
+    Min-label propagation; labels are checkpointed every iteration and the loop ends
+    when no label changes.
+    """
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    it = 0
-    while it < max_iter:
-        prev = labels
-        for _ in range(unroll):
-            nb = und.join(labels, und.src == labels.id).groupBy("dst").agg(F.min("label").alias("m"))
-            labels = labels.join(nb, labels.id == nb.dst, "left").select(
-                "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-            it += 1
-        labels = labels.checkpoint()
-        changed = labels.alias("a").join(prev.alias("b"), "id").filter(F.col("a.label") != F.col("b.label")).limit(1).count()
+    for _ in range(max_iter):
+        nb = und.join(labels, und.src == labels.id).groupBy("dst").agg(F.min("label").alias("m"))
+        nxt = labels.join(nb, labels.id == nb.dst, "left").select(
+            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
+            (F.col("m") < F.col("label")).alias("_changed")).checkpoint()
+        changed = nxt.filter(F.coalesce("_changed", F.lit(False))).limit(1).count()
+        labels = nxt.drop("_changed")
         if changed == 0:
             break
     return labels

@@ -131,17 +131,19 @@ def coord_ok(lat: F.Column, lon: F.Column) -> F.Column:
     return F.coalesce(ok, F.lit(False))
 
 
-def occurrence_dedup(occ: DataFrame) -> DataFrame:
-    """One row per gbifid with coord_ok, the sighting id and the number of copies."""
+def occurrence_dedup(occ: DataFrame, keep_columns: bool = False) -> DataFrame:
+    """One row per gbifid with coord_ok, the sighting id and the number of copies
+    (and all record columns when ``keep_columns``)."""
     d = occ.dropDuplicates(["gbifid"]).withColumn(
         "coord_ok", coord_ok(F.col("decimallatitude"), F.col("decimallongitude")))
     key = ["species", "decimallatitude", "decimallongitude", "eventdate"]
     has_key = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
     sight = d.filter(has_key).groupBy(*key).agg(
         F.min("gbifid").alias("sighting_id"), F.count_distinct("gbifid").alias("n_copies"))
-    j = d.join(sight, key, "left")
-    return j.select("gbifid", "coord_ok", "sighting_id",
-                    F.coalesce("n_copies", F.lit(1)).cast("long").alias("n_copies"))
+    j = d.join(sight, key, "left").withColumn("n_copies", F.coalesce("n_copies", F.lit(1)).cast("long"))
+    if keep_columns:
+        return j
+    return j.select("gbifid", "coord_ok", "sighting_id", "n_copies")
 
 
 def occurrence_density_grid(occ: DataFrame) -> DataFrame:

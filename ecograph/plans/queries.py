@@ -213,11 +213,11 @@ def occurrence_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences once per gbifid with coordinate check and sighting groups; writes clean and quarantine tables."""
     run = new_run_dir(spark, "occurrences")
     occ = _t(spark, data_dir).occurrences
-    flags = reports.occurrence_dedup(occ)
-    rows = occ.dropDuplicates(["gbifid"]).join(flags, "gbifid")
-    rows.filter("coord_ok").drop("coord_ok").write.mode("overwrite").parquet(f"{run}/occurrences_clean")
+    rows = reports.occurrence_dedup(occ, keep_columns=True).checkpoint(eager=True)
+    rows.filter("coord_ok").drop("coord_ok", "sighting_id", "n_copies").write.mode("overwrite").parquet(
+        f"{run}/occurrences_clean")
     rows.filter(~F.col("coord_ok")).write.mode("overwrite").parquet(f"{run}/occurrences_quarantine")
-    return flags
+    return rows.select("gbifid", "coord_ok", "sighting_id", "n_copies")
 
 
 def occurrence_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
