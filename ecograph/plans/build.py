@@ -44,16 +44,17 @@ def project_graph(rows: DataFrame) -> DataFrame:
 
 
 def extracted_triples(tables: Tables, articles: DataFrame | None) -> DataFrame:
+    """Grounded triples, checkpointed: every enrichment reads them several times."""
     parsed = extraction.parse_replies(tables.replies)
     if articles is not None:
         parsed = parsed.join(articles.select("gkg_id"), "gkg_id", "left_semi")
-    return extraction.extract_graph(parsed, crawl.page_text(tables.crawl), tables.gazetteer)
+    return extraction.extract_graph(parsed, crawl.page_text(tables.crawl), tables.gazetteer).checkpoint()
 
 
 def graph_rows(tables: Tables, articles: DataFrame | None) -> DataFrame:
     """Enriched graph rows of the given articles (all articles when None)."""
     triples = extracted_triples(tables, articles)
-    eco = ecology.enrich_ecology(triples, tables.npp_tiles, tables.occurrences)
+    eco = ecology.enrich_ecology(triples, tables.npp_tiles, tables.occurrences).checkpoint()
     lc = landcover.enrich_land_cover(eco, tables.scenes, tables.pixels)
     return project_graph(lc)
 
