@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecograph.llm.storage import written
-from ecograph.llm.tokens import WordCachedEncoder, in_slices
+from ecograph.llm.tokens import in_slices, worker_encoder
 
 PIECE_COLUMNS = "piece int, start long, length long, ids_crc32 long"
 
@@ -74,7 +74,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     id_type = docs.schema[id_col].dataType
 
     def cut(batches):
-        encoder = WordCachedEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids, done = batch.column(0), 0

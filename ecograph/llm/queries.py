@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ecograph.llm.decontaminate import with_leaks
 from ecograph.llm.line_dedup import drop_common_lines
+from ecograph.llm.minhash import near_duplicates
 from ecograph.llm.packing import pack_documents
 from ecograph.llm.storage import shared_folder
 from ecograph.llm.token_shards import read_token_shards, with_starts, write_token_shards
 from ecograph.llm.tokens import tokenizer_path
 from ecograph.llm.topk import quantize, top_k
+from ecograph.llm.toxicity import fit, with_toxicity
 from ecograph.llm.warc import read_warc, write_warc
 
 
@@ -53,3 +56,26 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 vectors with the highest inner product for every vector whose id is divisible by 100."""
     vectors = quantize(_table(spark, folder, "embeddings"))
     return top_k(vectors, vectors.where("id % 100 = 0"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the group of documents that share at least 80 % of their pairs of words, and whether it is kept."""
+    return near_duplicates(_table(spark, folder, "documents"), words=2, similarity=0.8)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of documents that match a benchmark item, with up to a tenth of its words changed."""
+    found = with_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether labels of this document are kept from training: the CRC-32 of its id as text leaves 1 modulo 3."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, by a classifier that never saw the labels of held-out documents."""
+    docs = _table(spark, folder, "documents")
+    model = fit(docs, _table(spark, folder, "labels"), ~held_out(F.col("doc_id")))
+    return with_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")

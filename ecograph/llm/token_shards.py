@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecograph.llm.storage import open_folder, written
-from ecograph.llm.tokens import WordCachedEncoder, in_slices
+from ecograph.llm.tokens import in_slices, worker_encoder
 
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -110,7 +110,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def write(batches):
         system, path = open_folder(folder)
-        encoder, end = WordCachedEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder, end = worker_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         task, shard, name, order = TaskContext.get().partitionId(), None, "", -1
         for batch in batches:
             done = 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 from collections.abc import Iterable
@@ -51,6 +52,12 @@ class WordCachedEncoder:
         return out
 
 
+@functools.lru_cache(maxsize=2)
+def worker_encoder(path: str) -> WordCachedEncoder:
+    """The encoder that all tasks of one Python worker share, so that each goes on with the words known so far."""
+    return WordCachedEncoder(path)
+
+
 def in_slices(column, rows: int = 256, chars: int = 4_000_000):
     """Consecutive lists of a string array's values, each bounded in rows and, beyond one value, in characters."""
     part, size = [], 0
