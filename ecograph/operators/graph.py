@@ -60,22 +60,28 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     return ranks.select("id", F.col("pr").alias("pagerank"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Per vertex: the smallest vertex id (code-point order) of its undirected component.
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per vertex: the smallest vertex id of its undirected component, for ids of any type that can be ordered.
 
-    Min-label propagation; labels are checkpointed every iteration and the loop ends
-    when no label changes.
+    Each round hangs the neighbours of every vertex on its smallest neighbour, first the larger ones and then the
+    smaller ones, until every component is a star around its smallest vertex. Distances shrink by half or more, so
+    long chains take few rounds. Edges are checkpointed each round. A vertex with very many neighbours is only ever
+    aggregated by minimum or joined, both of which Spark can split.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        nb = und.join(labels, und.src == labels.id).groupBy("dst").agg(F.min("label").alias("m"))
-        nxt = labels.join(nb, labels.id == nb.dst, "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"),
-            (F.col("m") < F.col("label")).alias("_changed")).checkpoint()
-        changed = nxt.filter(F.coalesce("_changed", F.lit(False))).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
+    links = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    state = None
+    while True:
+        seen = links.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if seen == state:
             break
-    return labels
+        state = seen
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = large.checkpoint()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = small.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+    return vertices.select("id").distinct().join(links.select(F.col("u").alias("id"), "v"), "id", "left").select(
+        "id", F.coalesce("v", "id").alias("label"))
