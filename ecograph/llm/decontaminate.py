@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecograph.llm.storage import written
+from ecograph.llm.tokens import in_slices
 
 WORD = re.compile(r"\w+")
 SAMPLED = 5  # positions of the embedding in one key
-WALKS = 8  # random walks, shared by the repeats in turn
+WALKS = 4  # random walks, shared by the repeats in turn
 OTHER, END = 0, 1  # codes of a word that no item has, and of what follows a sequence
 LEAK = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start", T.LongType()),
                      T.StructField("end", T.LongType()), T.StructField("edits", T.IntegerType())])
@@ -35,11 +36,16 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def embed(codes: np.ndarray, walk: int) -> np.ndarray:
-    """CGK embedding of each row: three times as long, repeating a symbol or going on as a random bit of it says."""
+    """CGK embedding of each row: at each step a symbol is repeated or passed, as a random bit of it says.
+
+    Walks end at three times the length in theory. Half of that is enough here, because most reach their row's end after
+    two thirds, and what follows is alike for all.
+    """
     rows, length = codes.shape
     padded = np.hstack([codes, np.full((rows, 1), END, codes.dtype)])
-    at, every, out = np.zeros(rows, "i8"), np.arange(rows), np.empty((rows, 3 * length), "u8")
-    for step in range(3 * length):
+    steps = 3 * length // 2
+    at, every, out = np.zeros(rows, "i8"), np.arange(rows), np.empty((rows, steps), "u8")
+    for step in range(steps):
         symbol = padded[every, at].astype("u8")
         out[:, step] = symbol
         coin = _mixed(symbol + np.uint64((step + 1) * 0x9E3779B97F4A7C15 + walk * 0xD1B54A32D192ED03 & 2**64 - 1))
@@ -79,6 +85,9 @@ class ItemIndex:
                 self.items[item] = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 2) for w in words])
                 by_length[len(words)].append(item)
         self.by_length = {n: np.array(ids) for n, ids in sorted(by_length.items())}
+        self.words = {n: np.zeros(len(self.vocabulary) + 2, bool) for n in self.by_length}
+        for length, ids in self.by_length.items():
+            self.words[length][np.concatenate([self.items[i] for i in ids])] = True
         self.repeats = self._enough_repeats(target_recall)
         self.tables = {}
         for length, ids in self.by_length.items():
@@ -95,59 +104,84 @@ class ItemIndex:
     def _enough_repeats(self, target: float, sample: int = 300, most: int = 512) -> int:
         """How many repeats find ``target`` of a sample of items after as many random edits as are allowed."""
         rng = np.random.default_rng(0)
-        pairs = []
-        for codes in itertools.islice(self.items.values(), sample):
-            words = codes.tolist()
-            for _ in range(self.edits(len(codes))):
-                at = int(rng.integers(len(words)))
-                words[at:at + 1] = [[], [OTHER], [words[at], OTHER]][rng.integers(3)]
-            same = (words + [OTHER] * len(codes))[:len(codes)]
-            pairs.append([(embed(codes[None], w), embed(np.array([same]), w)) for w in range(WALKS)])
-        missed, repeats = pairs, 0
-        while repeats < most and len(missed) > (1 - target) * len(pairs):
-            missed = [p for p in missed if _keys(p[repeat := repeats % WALKS][0], repeats) !=
-                      _keys(p[repeat][1], repeats)]
+        chosen = set(itertools.islice(self.items, sample))
+        missed = []
+        for length, ids in self.by_length.items():
+            whole = [self.items[i].tolist() for i in ids if i in chosen]
+            edited = [words[:] for words in whole]
+            for words in edited:
+                for _ in range(self.edits(length)):
+                    at = int(rng.integers(len(words)))
+                    words[at:at + 1] = [[], [OTHER], [words[at], OTHER]][rng.integers(3)]
+                words[length:] = []
+                words += [OTHER] * (length - len(words))
+            if whole:
+                missed.append([(embed(np.array(whole), w), embed(np.array(edited), w)) for w in range(WALKS)])
+        left = [np.ones(len(walks[0][0]), bool) for walks in missed]
+        repeats = 0
+        while repeats < most and sum(map(np.sum, left)) > (1 - target) * len(chosen):
+            for walks, open_items in zip(missed, left, strict=True):
+                one, other = walks[repeats % WALKS]
+                open_items &= _keys(one, repeats) != _keys(other, repeats)
             repeats += 1
         return max(repeats, WALKS)
 
     def candidates(self, codes: np.ndarray) -> set[tuple[int, int]]:
         """(window start, item) wherever a window of ``codes`` and an item agree in some repeat."""
-        known = np.concatenate([[0], np.cumsum(codes != OTHER)])
+        known = np.cumsum(np.concatenate([[0], codes != OTHER]), dtype="i4")
         found = set()
         for length in self.by_length:
-            # An item with so many edits still has this many of its words in the window that starts with it.
-            starts = np.flatnonzero(known[length:] - known[:-length] >= length - self.edits(length)) \
-                if len(codes) >= length else np.empty(0, "i8")
-            for part in np.array_split(starts, len(starts) // 4096 + 1):
+            if len(codes) < length:
+                continue
+            # After the most edits allowed, the window that starts with an item still has this many of its words.
+            least = length - self.edits(length)
+            starts = np.flatnonzero(known[length:] - known[:-length] >= least)
+            for part in (starts[i:i + 8192] for i in range(0, len(starts), 8192)):
+                windows = codes[part[:, None] + np.arange(length)]
+                own = self.words[length][windows].sum(1) >= least
+                part, windows = part[own], windows[own]
                 if not len(part):
                     continue
-                windows = codes[part[:, None] + np.arange(length)]
-                embedded = [embed(windows, w) for w in range(WALKS)]
+                # Texts that repeat a phrase have the same windows over and over.
+                weights = _mixed(np.arange(1, length + 1, dtype="u8"))
+                _, first_of, same = np.unique((windows.astype("u8") * weights).sum(1), return_index=True, return_inverse=True)
+                embedded = [embed(windows[first_of], w) for w in range(WALKS)]
                 for repeat in range(self.repeats):
                     keys, ids = self.tables[length, repeat]
-                    own = _keys(embedded[repeat % WALKS], repeat)
+                    own = _keys(embedded[repeat % WALKS], repeat)[same]
                     first, last = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                     for row in np.flatnonzero(last > first):
                         found.update((int(part[row]), int(i)) for i in ids[first[row]:last[row]])
         return found
 
-    def leaks(self, text: str, codes: np.ndarray) -> list[dict]:
-        """Passages of one document that match an item, as code point ranges, once for each place and item."""
-        found, spans, done = [], None, {}
+    def leaks(self, texts: list[str | None]) -> list[list[dict]]:
+        """For each text, the passages that match an item as code point ranges, once for each place and item."""
+        lists = [WORD.findall((t or "").lower()) for t in texts]
+        # Windows over the border of two texts hold more foreign words than any item may have edits.
+        border = self.edits(max(self.by_length, default=0)) + 1
+        begins = np.cumsum([0] + [len(words) + border for words in lists])
+        codes = np.full(begins[-1], OTHER, "i4")
+        for begin, words in zip(begins, lists, strict=False):
+            codes[begin:begin + len(words)] = np.fromiter(
+                map(self.vocabulary.get, words, itertools.repeat(OTHER)), "i4", len(words))
+        found, done = [[] for _ in texts], {}
         for start, item in sorted(self.candidates(codes)):
+            text = int(np.searchsorted(begins, start, "right")) - 1
+            begin, end = int(begins[text]), int(begins[text]) + len(lists[text])
             own = self.items[item]
             slack = self.edits(len(own))
             if start < done.get(item, -1):
                 continue
-            first = max(0, start - slack)
-            edits, end = align(own, codes[first:start + len(own) + slack])
+            first = max(begin, start - slack)
+            edits, size = align(own, codes[first:min(end, start + len(own) + slack)])
             if edits > slack:
                 continue
-            end += first
-            back, size = align(own[::-1], codes[first:end][::-1])
-            spans = spans or [m.span() for m in WORD.finditer(text)]
-            found.append({"item_id": item, "start": spans[end - size][0], "end": spans[end - 1][1], "edits": edits})
-            done[item] = end
+            last = first + size
+            _, size = align(own[::-1], codes[first:last][::-1])
+            spans = [m.span() for m in WORD.finditer(texts[text])]
+            found[text].append({"item_id": item, "start": spans[last - size - begin][0],
+                                "end": spans[last - 1 - begin][1], "edits": edits})
+            done[item] = last
         return found
 
 
@@ -177,12 +211,8 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
         def search(batches, index=index):
             for batch in batches:
-                found = []
-                for text, known in zip(batch.column(text_col), batch.column(at), strict=True):
-                    text = text.as_py() or ""
-                    words = WORD.findall(text.lower())
-                    codes = np.fromiter(map(index.vocabulary.get, words, itertools.repeat(OTHER)), "i8", len(words))
-                    found.append(known.as_py() + index.leaks(text, codes))
+                more = [f for texts in in_slices(batch.column(text_col), 5000, 12_000_000) for f in index.leaks(texts)]
+                found = [known + new for known, new in zip(batch.column(at).to_pylist(), more, strict=True)]
                 yield batch.set_column(at, "leaks", pa.array(found, leak_type))
 
         docs = docs.mapInArrow(search, schema)
