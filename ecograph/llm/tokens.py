@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 import re
 from collections.abc import Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # White space as the tokenizers' own patterns understand it (Unicode White_Space).
@@ -27,27 +27,46 @@ class WordCachedEncoder:
     """Encodes texts to the ids that ``tokenizer.encode(text, add_special_tokens=False)`` gives.
 
     For tokenizers that never merge across the start of a word: GPT-2-style byte-level ones, and those that drop
-    white space. At most ``keep`` words of up to 48 characters are remembered, so memory stays bounded.
+    white space. About ``keep`` words are remembered, so memory stays bounded.
     """
 
-    def __init__(self, path: str, keep: int = 500_000):
+    def __init__(self, path: str, keep: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.keep = keep
         self.known: dict[str, bytes] = {}
+        # White space next to a control string is cut in its own way, so texts with one are encoded as they are.
+        control = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.control = re.compile("|".join(control) or "(?!)")
+        # Where lower case is all that counts, ASCII letters can be lowered first, and fewer words are distinct.
+        self.lowers = self._ids(["Aa Zz"]) == self._ids(["aa zz"])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array.array("I", e.ids).tobytes() for e in encoded]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new pieces. A full stop or comma after a letter always has its own."""
+        ended = {p for p in new if p[-1] in ".," and p[-2:-1].lower().isalpha()}
+        plain = list((new - ended | {p[:-1] for p in ended} | {".", ","}).difference(self.known))
+        self.known.update(zip(plain, self._ids(plain), strict=True))
+        self.known.update({p: self.known[p[:-1]] + self.known[p[-1]] for p in ended})
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
-        pieces = [PIECE.findall(t) if t else [] for t in texts]
+        texts = list(texts)
+        whole = {i for i, t in enumerate(texts) if t and self.control.search(t)}
+        pieces = [[] if not t or i in whole else
+                  PIECE.findall(t.encode().lower().decode() if self.lowers else t) for i, t in enumerate(texts)]
         if len(self.known) > self.keep:
             self.known.clear()
-        new = list({p for text in pieces for p in text if p not in self.known})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded, strict=True)}
-        self.known.update(ids)
+        new = set().union(*pieces).difference(self.known)
+        self._learn(new)
         out = [b"".join(map(self.known.__getitem__, text)) for text in pieces]
+        for i in whole:
+            out[i] = self._ids([texts[i]])[0]
         for p in new:
-            if len(p) > 48:
+            if len(p) > 48:  # such words hardly recur, and a few could fill the memory
                 del self.known[p]
         return out
 
