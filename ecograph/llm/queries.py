@@ -9,6 +9,7 @@ from ecograph.llm.decontaminate import with_leaks
 from ecograph.llm.line_dedup import drop_common_lines
 from ecograph.llm.minhash import near_duplicates
 from ecograph.llm.packing import pack_documents
+from ecograph.llm.personal_data import KINDS, find_personal_data
 from ecograph.llm.storage import shared_folder
 from ecograph.llm.token_shards import read_token_shards, with_starts, write_token_shards
 from ecograph.llm.tokens import tokenizer_path
@@ -79,3 +80,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = fit(docs, _table(spark, folder, "labels"), ~held_out(F.col("doc_id")))
     return with_toxicity(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    spans = F.col("spans")
+
+    def listed(wanted):
+        return F.array_join(F.transform(wanted, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = listed(F.filter(spans, lambda s: s["kind"] != "other"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"))
