@@ -45,9 +45,15 @@ def cell_index(coord: Column, cell_deg: float) -> Column:
 
 
 def covering_cells(west: Column, south: Column, east: Column, north: Column, cell_deg: float) -> Column:
-    """Array of struct(cx, cy) of every grid cell touched by a closed box."""
-    xs = F.sequence(cell_index(west, cell_deg), cell_index(east, cell_deg))
-    ys = F.sequence(cell_index(south, cell_deg), cell_index(north, cell_deg))
+    """Array of struct(cx, cy) of every grid cell touched by a closed box.
+
+    Only cells on the globe count: at the poles a box of some metres spans all longitudes many times over.
+    """
+    def index(degrees, limit):
+        return cell_index(F.greatest(F.lit(-limit), F.least(F.lit(limit), degrees)), cell_deg)
+
+    xs = F.sequence(index(west, 180.0), index(east, 180.0))
+    ys = F.sequence(index(south, 90.0), index(north, 90.0))
     return F.flatten(F.transform(xs, lambda x: F.transform(ys, lambda y: F.struct(x.alias("cx"), y.alias("cy")))))
 
 

@@ -222,3 +222,11 @@ def npp_quantiles_by_country(npp_places: DataFrame, gazetteer: DataFrame) -> Dat
     agg = j.groupBy("country_code", "year").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
     return agg.select("country_code", "year", "n_values", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
                       F.col("_q")[2].alias("p75"))
+
+
+def graph_sql(graph: DataFrame, sql: str, args: dict | None = None) -> DataFrame:
+    """Run a caller's SQL over the graph, which the text names ``{kg_embedded}``.
+
+    Values come in through ``args`` as ``:name`` markers and are bound, never pasted into the text.
+    """
+    return graph.sparkSession.sql(sql, args=args or {}, kg_embedded=graph)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ecograph.operators import crawl, ecology, extraction, landcover, news
 from ecograph.sources.schemas import KG_ENRICHED
-from ecograph.sources.store import GraphStore, append_by_name, conform
+from ecograph.sources.store import GraphStore, conform
 from ecograph.sources.tables import Tables
 
 # Default run parameters of the build job.
@@ -117,13 +117,13 @@ def build_enriched_graph(
 
     Articles already in kg_enriched are skipped, so a second run with the same inputs
     appends nothing. Rows are computed once and checkpointed, then appended in
-    ``batches`` groups of whole articles, each one write job; ``max_batches`` bounds
-    the work of one run (the next run continues). Every row of a run gets the run's
+    ``batches`` groups of whole articles. A group counts once all of its rows are stored,
+    so a run that stops at any moment leaves no article in part, and the next run
+    continues. ``max_batches`` bounds the work of one run. Every row of a run gets the run's
     UTC start as load_timestamp. Failed replies and null event ids are quarantined.
     """
     run_id = uuid.uuid4().hex
     started = dt.datetime.now(dt.timezone.utc)
-    store.create_tables()
     articles = selected_articles(tables, as_of, days_ago, region_code, themes, limit)
     stored_ids = store.enriched().select(F.col("article_id").alias("gkg_id")).distinct()
     # Materialized: after the append the anti join would no longer see these articles.
@@ -136,8 +136,12 @@ def build_enriched_graph(
     null_ids = rows.filter(F.col("event_id").isNull()).select(
         F.col("article_id").alias("gkg_id"), F.lit("graph").alias("stage"), F.lit("null_event_id").alias("reason"),
         F.lit(None).cast("long").alias("call_id"))
-    append_by_name(rejects.unionByName(null_ids).withColumn("run_id", F.lit(run_id)), store.rejects_path,
-                   store.rejects().schema)
+    # Articles without a stored row come up again in every run; their rejects are stored once.
+    stored = store.rejects().select("gkg_id", "stage", "reason", F.col("call_id").alias("stored_call"))
+    new = rejects.unionByName(null_ids).alias("r").join(
+        stored.alias("s"), F.expr("r.gkg_id <=> s.gkg_id AND r.stage <=> s.stage AND r.reason <=> s.reason "
+                                  "AND r.call_id <=> s.stored_call"), "left_anti")
+    store.rejects_table.write(new.withColumn("run_id", F.lit(run_id)))
 
     good = rows.filter(F.col("event_id").isNotNull()).withColumn(
         "_batch", F.pmod(F.xxhash64("article_id"), F.lit(batches)))
@@ -145,9 +149,9 @@ def build_enriched_graph(
     for b in range(batches):
         if max_batches is not None and done >= max_batches:
             break
-        append_by_name(good.filter(F.col("_batch") == b), store.enriched_path, KG_ENRICHED)
+        store.enriched_table.write(good.filter(F.col("_batch") == b))
         done += 1
     appended = good.filter(F.col("_batch") < done).drop("_batch") if done < batches else good.drop("_batch")
     counts = stage_counts(tables, articles, rows, appended).withColumn("run_id", F.lit(run_id))
-    counts.write.mode("append").parquet(store.stage_counts_path)
+    store.stage_counts_table.write(counts)
     return BuildResult(run_id, appended, counts)

@@ -19,7 +19,7 @@ from ecograph.plans import build as build_plan
 from ecograph.plans import embed as embed_plan
 from ecograph.session import new_run_dir
 from ecograph.sources.schemas import KG_ENRICHED
-from ecograph.sources.store import GraphStore, merge_by_key
+from ecograph.sources.store import GraphStore
 from ecograph.sources.tables import Tables
 
 # Time of the land-cover snapshot at places.
@@ -345,13 +345,13 @@ def resume_build_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_graph_by_event(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the full graph into a default build's kg_enriched by event_id."""
-    root = new_run_dir(spark, "merge")
-    store = GraphStore(spark, root)
+    store = GraphStore(spark, new_run_dir(spark, "merge"))
     t = _t(spark, data_dir)
     build_plan.build_enriched_graph(spark, t, store)
     batch = build_plan.full_graph(t).withColumn("load_timestamp", F.current_timestamp())
-    merged = merge_by_key(spark, store.enriched_path, batch, KG_ENRICHED, "event_id", f"{root}/kg_enriched_v2")
-    return merged.select("event_id", "article_id", "subject_entity", "relationship", "object_entity",
+    # Stored first, so that checking it and merging it see the same rows.
+    store.enriched_table.merge(batch.checkpoint(), "event_id")
+    return store.enriched().select("event_id", "article_id", "subject_entity", "relationship", "object_entity",
                          "net_primary_production", "dominant_land_cover", "gbif_species_richness")
 
 
@@ -385,14 +385,13 @@ def embed_entities_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kg_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Caller SQL over the embedded graph as a view, with bound parameters (events per country here)."""
+    """Events and average richness per country since a date, as SQL over the embedded graph."""
     store, _ = _embedded_store(spark, data_dir)
-    store.embedded().createOrReplaceTempView("kg_embedded")
-    return spark.sql(
+    return reports.graph_sql(
+        store.embedded(),
         "SELECT country_code, count(*) AS n_events, avg(gbif_species_richness) AS avg_richness "
-        "FROM kg_embedded WHERE publish_date >= :since GROUP BY country_code",
-        args={"since": dt.date(2023, 1, 1)},
-    )
+        "FROM {kg_embedded} WHERE publish_date >= :since GROUP BY country_code",
+        {"since": dt.date(2023, 1, 1)})
 
 
 # ------------------------------------------------------------------ graph reports

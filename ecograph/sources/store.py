@@ -1,12 +1,14 @@
-"""The stored graph tables: creation if absent, appends by column name, validated merges.
+"""The stored graph tables: complete batches, logged, with validated merges.
 
-Tables are Parquet folders under one root. Appends are single Spark write jobs, so
-a job that stops before its commit leaves nothing visible; readers ignore the
-uncommitted ``_temporary`` output.
+A table is a folder of batches, each a Parquet folder of its own, and a log that names the finished ones. A batch is
+logged in one small file after all of its rows are written, and readers read only logged batches. So a job that stops
+at any moment leaves either all rows of a batch or none, and a merged table replaces the old one in one step.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,23 +16,7 @@ from pyspark.sql import types as T
 
 from ecograph.sources.schemas import KG_EMBEDDED, KG_ENRICHED, REJECTS
 
-
-def _exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Create an empty Parquet table with ``schema`` unless one is already there."""
-    if not _exists(spark, path, schema):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-
-
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+LOG = "number long, batch string, replaces boolean"
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -38,73 +24,74 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def append_by_name(df: DataFrame, path: str, schema: T.StructType) -> None:
-    conform(df, schema).write.mode("append").parquet(path)
+class StoredTable:
+    """A table of logged batches under ``path``. One job writes to it at a time; any number may read."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def _log(self) -> list:
+        """The log's entries in order: one small row for each write job that ever finished."""
+        try:
+            return self.spark.read.schema(LOG).parquet(f"{self.path}/log").orderBy("number").collect()
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return []
+            raise
+
+    def read(self) -> DataFrame:
+        """The rows of all finished batches since the last that replaced the table."""
+        log = self._log()
+        first = max((i for i, entry in enumerate(log) if entry["replaces"]), default=0)
+        batches = [f"{self.path}/batches/{entry['batch']}" for entry in log[first:]]
+        if not batches:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*batches)
+
+    def write(self, rows: DataFrame, replaces: bool = False) -> None:
+        """Add ``rows`` as one batch, or make them the whole table. They count once everything is written."""
+        log, batch = self._log(), uuid.uuid4().hex
+        conform(rows, self.schema).write.parquet(f"{self.path}/batches/{batch}")
+        number = log[-1]["number"] + 1 if log else 0
+        entry = self.spark.createDataFrame([(number, batch, replaces)], LOG)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/log")
+
+    def merge(self, batch: DataFrame, key: str) -> None:
+        """Upsert ``batch`` by ``key``: its rows win, and no row is deleted.
+
+        A null or repeated key in the batch raises ``MergeError`` before anything is written.
+        """
+        bad = batch.groupBy(key).agg(F.count("*").alias("n")).where(F.col(key).isNull() | (F.col("n") > 1))
+        if not bad.isEmpty():
+            raise MergeError(f"merge batch has a null or repeated {key}")
+        kept = self.read().join(batch.select(key), key, "left_anti")
+        self.write(conform(kept, self.schema).unionByName(conform(batch, self.schema)), replaces=True)
 
 
 class GraphStore:
-    """Locations of kg_enriched, kg_embedded and the quarantine under one root folder."""
+    """kg_enriched, kg_embedded, the quarantine and the stage counts under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def enriched_path(self) -> str:
-        return f"{self.root}/kg_enriched"
-
-    @property
-    def embedded_path(self) -> str:
-        return f"{self.root}/kg_embedded"
-
-    @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
-
-    @property
-    def stage_counts_path(self) -> str:
-        return f"{self.root}/stage_counts"
-
-    @property
-    def build_log_path(self) -> str:
-        return f"{self.root}/kg_enriched_build_log"
-
-    def create_tables(self) -> None:
-        ensure_table(self.spark, self.enriched_path, KG_ENRICHED)
-        ensure_table(self.spark, self.embedded_path, KG_EMBEDDED)
-        ensure_table(self.spark, self.rejects_path, REJECTS_WITH_RUN)
+        root = root.rstrip("/")
+        self.enriched_table = StoredTable(spark, f"{root}/kg_enriched", KG_ENRICHED)
+        self.embedded_table = StoredTable(spark, f"{root}/kg_embedded", KG_EMBEDDED)
+        self.rejects_table = StoredTable(spark, f"{root}/rejects", REJECTS_WITH_RUN)
+        self.stage_counts_table = StoredTable(spark, f"{root}/stage_counts", STAGE_COUNTS)
 
     def enriched(self) -> DataFrame:
-        return read_stored(self.spark, self.enriched_path, KG_ENRICHED)
+        return self.enriched_table.read()
 
     def embedded(self) -> DataFrame:
-        return read_stored(self.spark, self.embedded_path, KG_EMBEDDED)
+        return self.embedded_table.read()
 
     def rejects(self) -> DataFrame:
-        return read_stored(self.spark, self.rejects_path, REJECTS_WITH_RUN)
+        return self.rejects_table.read()
 
 
 REJECTS_WITH_RUN = T.StructType(list(REJECTS.fields) + [T.StructField("run_id", T.StringType())])
+STAGE_COUNTS = T.StructType([T.StructField("stage", T.StringType()), T.StructField("n_rows", T.LongType()),
+                             T.StructField("run_id", T.StringType())])
 
 
 class MergeError(ValueError):
     """A merge batch with a null or repeated key."""
-
-
-def merge_by_key(spark: SparkSession, path: str, batch: DataFrame, schema: T.StructType, key: str,
-                 staging_path: str) -> DataFrame:
-    """Upsert ``batch`` into the table at ``path`` by ``key``: batch rows win, no row is deleted.
-
-    The batch is validated first (no null and no repeated key); a bad batch raises
-    before anything is written. The merged table is written to ``staging_path`` in
-    one job and then becomes the current version, so readers see the old or the new
-    table, never a mix. Returns the merged table.
-    """
-    bad = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col(key).isNull() | (F.col("n") > 1))
-    if bad.limit(1).count() > 0:
-        raise MergeError(f"merge batch has a null or repeated {key}")
-    current = read_stored(spark, path, schema)
-    kept = current.join(batch.select(key), key, "left_anti")
-    merged = conform(kept, schema).unionByName(conform(batch, schema))
-    merged.write.mode("errorifexists").parquet(staging_path)
-    return read_stored(spark, staging_path, schema)

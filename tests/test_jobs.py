@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ecograph.plans import build, embed, queries
 from ecograph.session import new_run_dir
 from ecograph.sources.schemas import KG_ENRICHED
-from ecograph.sources.store import GraphStore, MergeError, merge_by_key
+from ecograph.sources.store import GraphStore, MergeError
 from ecograph.sources.tables import Tables
 
 
@@ -50,13 +50,13 @@ def test_resume_after_stop_equals_one_run(spark, sf001):
 
 def test_merge_rejects_repeated_keys(spark, sf0001):
     t = Tables(spark, sf0001)
-    root = new_run_dir(spark, "test-merge")
-    store = GraphStore(spark, root)
+    store = GraphStore(spark, new_run_dir(spark, "test-merge"))
     build.build_enriched_graph(spark, t, store)
     g = build.full_graph(t).withColumn("load_timestamp", F.current_timestamp())
     with pytest.raises(MergeError):
-        merge_by_key(spark, store.enriched_path, g.unionByName(g), KG_ENRICHED, "event_id", f"{root}/v2")
-    merged = merge_by_key(spark, store.enriched_path, g, KG_ENRICHED, "event_id", f"{root}/v3")
+        store.enriched_table.merge(g.unionByName(g), "event_id")
+    store.enriched_table.merge(g, "event_id")
+    merged = store.enriched()
     assert merged.count() == merged.select("event_id").distinct().count()
     assert merged.count() >= g.count()
 
