@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,9 +46,9 @@ class Model(NamedTuple):
 
 
 def features(text: str | None) -> set[str]:
-    """The distinct words of a text in lower case, and the first four and five letters of longer ones with a dash."""
+    """The distinct words of a text in lower case, and the first three and four letters of longer ones with a dash."""
     words = set(WORD.findall((text or "").lower()))
-    return words | {f"{w[:4]}-" for w in words if len(w) > 4} | {f"{w[:5]}-" for w in words if len(w) > 5}
+    return words | {f"{w[:4]}-" for w in words if len(w) > 4} | {f"{w[:3]}-" for w in words if len(w) > 4}
 
 
 def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.ndarray:
@@ -74,32 +74,30 @@ def label_posteriors(votes: np.ndarray, start: np.ndarray, rounds: int = 25) ->
     return guess
 
 
-def _telling(rows: pd.DataFrame, toxic: np.ndarray, least: int) -> pd.DataFrame:
-    """For each feature of the sample: on how many toxic and clean texts it occurs, and how strongly it tells."""
-    found = rows["features"].explode()
-    weight = pd.Series(toxic, index=rows.index).reindex(found.index)
-    counts = pd.DataFrame({"n": found.value_counts(), "toxic": weight.groupby(found).sum()})
-    counts = counts[counts["n"] >= least]
-    on_toxic = (counts["toxic"] + 0.5) / (toxic.sum() + 1)
-    on_clean = (counts["n"] - counts["toxic"] + 0.5) / ((1 - toxic).sum() + 1)
-    counts["tells"] = np.abs(on_toxic - on_clean) * np.abs(np.log(on_toxic / on_clean))
-    counts["for_toxic"] = on_toxic > on_clean
-    return counts.sort_values("tells", ascending=False, kind="stable")
+def _telling(sample: DataFrame, toxic: Column, count: int, for_toxic: bool = False) -> list[str]:
+    """The ``count`` features that tell most whether a text is toxic, going by ``toxic`` (0 to 1) for each text."""
+    total = sample.agg(F.sum(toxic), F.count("*")).first()
+    found = sample.select(F.explode("features").alias("feature"), toxic.alias("toxic"))
+    found = found.groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).where("n > 1")
+    on_toxic = (F.col("toxic") + 0.5) / (total[0] + 1)
+    on_clean = (F.col("n") - F.col("toxic") + 0.5) / (total[1] - total[0] + 1)
+    tells = F.abs(on_toxic - on_clean) * F.abs(F.log(on_toxic / on_clean))
+    found = found.where(on_toxic > on_clean) if for_toxic else found
+    return [r[0] for r in found.orderBy(tells.desc(), "feature").limit(count).select("feature").collect()]
 
 
 def fit(docs: DataFrame, labels: DataFrame, may_learn: Column, text_col: str = "text", id_col: str = "doc_id",
         label_col: str = "toxic", sample_rows: int = 12_000, n_voters: int = 80, n_features: int = 2000) -> Model:
     """Train on at most ``sample_rows`` labelled texts, chosen by a hash of their id among rows with ``may_learn``.
 
-    ``may_learn`` is a condition on the id column. Without labelled texts the model scores by the lexicons alone.
+    ``may_learn`` is a condition on the id column. Without labelled texts the model scores by the lexicons alone. The
+    driver holds the sample's votes and the chosen words, never its texts.
     """
     spark = docs.sparkSession
     chosen = labels.where(may_learn & F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-    chosen = chosen.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
+    chosen = chosen.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("double").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(sample_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    # The sample's size is bounded above, so it may be sent to every task.
-    sample = written(texts.join(F.broadcast(chosen), "id"), "labelled-sample")
 
     @F.udf("struct<features:array<string>,votes:array<boolean>>")
     def look(text):
@@ -107,29 +105,39 @@ def fit(docs: DataFrame, labels: DataFrame, may_learn: Column, text_col: str = "
         return sorted(own), [*(not own.isdisjoint(w) for w in LEXICONS.values()),
                              *(p.search(text or "") is not None for p in PATTERNS.values())]
 
-    rows = sample.select("id", "label", look("text").alias("seen")).select("id", "label", "seen.*")
-    rows = rows.orderBy("id").toPandas()
-    fixed = {w: 4.0 for words in LEXICONS.values() for w in words}
-    if not len(rows) or rows["label"].nunique() < 2:
-        return Model(fixed, -2.0)
-
-    label = rows["label"].to_numpy("f8").clip(0, 1)
-    telling = _telling(rows, label, least=2)
-    voters = telling[telling["for_toxic"]].index[:n_voters]
-    number = {f: i for i, f in enumerate(voters)}
-    votes = np.zeros((len(rows), len(voters)), bool)
-    for row, own in enumerate(rows["features"]):
-        votes[row, [number[f] for f in own if f in number]] = True
-    posterior = label_posteriors(np.hstack([np.stack(rows["votes"]), votes, label[:, None] > 0]), label)
-
-    kept = _telling(rows, posterior, least=2).index[:n_features]
+    # The sample's size is bounded above, so it may be sent to every task.
+    sample = texts.join(F.broadcast(chosen), "id").select("id", "label", look("text").alias("seen"))
+    sample = written(sample.select("id", "label", "seen.*"), "labelled-sample")
+    if sample.select("label").distinct().count() < 2:
+        return Model({w: 4.0 for words in LEXICONS.values() for w in words}, -2.0)
+
+    voters = _telling(sample, F.col("label"), n_voters, for_toxic=True)
+
+    @F.udf("array<boolean>")
+    def word_votes(own):
+        own = set(own)
+        return [v in own for v in voters]
+
+    votes = sample.select("id", "label", F.concat("votes", word_votes("features"), F.array(F.col("label") > 0)))
+    votes = votes.toDF("id", "label", "votes").toPandas()
+    posterior = label_posteriors(np.stack(votes["votes"]).astype(bool), votes["label"].to_numpy("f8"))
+    guesses = spark.createDataFrame(list(zip(votes["id"].tolist(), posterior.tolist(), strict=True)), ["id", "toxic"])
+    sample = sample.join(F.broadcast(guesses.groupBy("id").agg(F.max("toxic").alias("toxic"))), "id")
+
+    kept = _telling(sample, F.col("toxic"), n_features)
     number = {f: i for i, f in enumerate(kept)}
-    points = [(Vectors.sparse(len(kept), sorted((number[f], 1.0) for f in own if f in number)), toxic, weight)
-              for own, p in zip(rows["features"], posterior, strict=True)
-              for toxic, weight in ((1.0, float(p)), (0.0, float(1 - p))) if weight > 0.01]
-    frame = spark.createDataFrame(points, ["features", "label", "weight"])
+
+    @F.udf(VectorUDT())
+    def vector(own):
+        return Vectors.sparse(len(kept), sorted((number[f], 1.0) for f in own if f in number))
+
+    # Each text counts as toxic and as clean, weighted by how likely it is either.
+    either = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("toxic").alias("weight")),
+                               F.struct(F.lit(0.0).alias("label"), (1 - F.col("toxic")).alias("weight"))))
+    points = sample.select(vector("features").alias("features"), either.alias("e")).select("features", "e.*")
+    points = written(points.where("weight > 0.01"), "weak-labels")
     trained = LogisticRegression(weightCol="weight", regParam=2e-4, elasticNetParam=0.9, standardization=False,
-                                 maxIter=100).fit(frame)
+                                 maxIter=100).fit(points)
     weights = trained.coefficients.toArray()
     return Model({f: float(w) for f, w in zip(kept, weights, strict=True) if w}, float(trained.intercept))
 
