@@ -23,7 +23,7 @@ from ecograph.llm.tokens import in_slices
 
 WORD = re.compile(r"\w+")
 SAMPLED = 5  # positions of the embedding in one key
-WALKS = 4  # random walks, shared by the repeats in turn
+WALKS = 8  # random walks, shared by the repeats in turn
 OTHER, END = 0, 1  # codes of a word that no item has, and of what follows a sequence
 LEAK = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start", T.LongType()),
                      T.StructField("end", T.LongType()), T.StructField("edits", T.IntegerType())])
@@ -156,18 +156,19 @@ class ItemIndex:
 
     def leaks(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the passages that match an item as code point ranges, once for each place and item."""
-        lists = [WORD.findall((t or "").lower()) for t in texts]
+        coded = []
+        for text in texts:
+            words = WORD.findall((text or "").lower())
+            coded.append(np.fromiter(map(self.vocabulary.get, words, itertools.repeat(OTHER)), "i4", len(words)))
         # Windows over the border of two texts hold more foreign words than any item may have edits.
         border = self.edits(max(self.by_length, default=0)) + 1
-        begins = np.cumsum([0] + [len(words) + border for words in lists])
-        codes = np.full(begins[-1], OTHER, "i4")
-        for begin, words in zip(begins, lists, strict=False):
-            codes[begin:begin + len(words)] = np.fromiter(
-                map(self.vocabulary.get, words, itertools.repeat(OTHER)), "i4", len(words))
+        begins = np.cumsum([0] + [len(words) + border for words in coded])
+        foreign = np.full(border, OTHER, "i4")
+        codes = np.concatenate([part for words in coded for part in (words, foreign)] or [foreign])
         found, done = [[] for _ in texts], {}
         for start, item in sorted(self.candidates(codes)):
             text = int(np.searchsorted(begins, start, "right")) - 1
-            begin, end = int(begins[text]), int(begins[text]) + len(lists[text])
+            begin, end = int(begins[text]), int(begins[text]) + len(coded[text])
             own = self.items[item]
             slack = self.edits(len(own))
             if start < done.get(item, -1):
@@ -186,7 +187,7 @@ class ItemIndex:
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", edit_share: float = 0.1, min_words: int = 8, target_recall: float = 0.999,
+               item_text_col: str = "text", edit_share: float = 0.1, min_words: int = 8, target_recall: float = 0.99,
                block_items: int = 20_000) -> DataFrame:
     """``docs`` with ``leaks``: an array of (item_id, start, end, edits), empty where no benchmark item occurs.
 
@@ -211,7 +212,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
 
         def search(batches, index=index):
             for batch in batches:
-                more = [f for texts in in_slices(batch.column(text_col), 5000, 12_000_000) for f in index.leaks(texts)]
+                more = [f for texts in in_slices(batch.column(text_col), 10_000, 30_000_000) for f in index.leaks(texts)]
                 found = [known + new for known, new in zip(batch.column(at).to_pylist(), more, strict=True)]
                 yield batch.set_column(at, "leaks", pa.array(found, leak_type))
 
