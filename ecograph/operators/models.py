@@ -8,6 +8,7 @@ de-duplicated by the callers so each distinct text is sent once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecograph.functions.embedding import is_blank
+from ecograph.functions.replies import clean_reply, reply_elements
 
 
 def embed_with_model(df: DataFrame, text_col: str, model_factory: Callable, batch_size: int = 250) -> DataFrame:
@@ -42,53 +44,78 @@ def embed_with_model(df: DataFrame, text_col: str, model_factory: Callable, batc
 
 REPLY_SCHEMA = T.StructType([
     T.StructField("gkg_id", T.StringType()),
+    T.StructField("part", T.IntegerType()),
     T.StructField("reply", T.StringType()),
     T.StructField("error", T.StringType()),
 ])
 
 
 def generate_replies(prompts: DataFrame, model_factory: Callable, batch_size: int = 8) -> DataFrame:
-    """Run a text model once per prompt row (gkg_id, prompt) -> (gkg_id, reply, error).
+    """Run a text model once per prompt row (gkg_id, part, prompt) -> (gkg_id, part, reply, error).
 
-    A failing call yields a null reply and the error text, so one bad article does
-    not stop the batch. Store the replies before using them: a real model may answer
+    Prompts go to the model in groups. If a group fails, its prompts are tried one by one, so a bad one fails alone,
+    with a null reply and the whole error text. Store the replies before using them: a real model may answer
     differently if Spark recomputes a stage.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = model_factory()
+
+        def answers(chunk: list[str]) -> list[tuple]:
+            try:
+                return [(reply, None) for reply in generate(chunk)]
+            except Exception as e:  # a failed call is data, not a job failure
+                if len(chunk) == 1:
+                    return [(None, f"{type(e).__name__}: {e}")]
+                return [answer for prompt in chunk for answer in answers([prompt])]
+
         for pdf in batches:
-            out_reply, out_err = [], []
-            prompts_ = pdf["prompt"].tolist()
-            for i in range(0, len(prompts_), batch_size):
-                chunk = prompts_[i:i + batch_size]
-                try:
-                    replies = list(generate(chunk))
-                    out_reply.extend(replies)
-                    out_err.extend([None] * len(chunk))
-                except Exception as e:  # a failed call is data, not a job failure
-                    out_reply.extend([None] * len(chunk))
-                    out_err.extend([type(e).__name__ + ": " + str(e)[:200]] * len(chunk))
-            yield pd.DataFrame({"gkg_id": pdf["gkg_id"], "reply": out_reply, "error": out_err})
-
-    return prompts.select("gkg_id", "prompt").mapInPandas(run, REPLY_SCHEMA)
-
-
-# Instruction text placed around each article's text.
-PROMPT_HEAD = (
-    "Extract every meaningful relationship in the article as a JSON array of objects with the keys "
-    "subject_entity, subject_type, relationship, object_entity, object_type, location_context, latitude, "
-    "longitude, country_code. Coordinates are numbers for the location_context; country_code is the "
-    "two-letter ISO code; missing values are null; entities are lower-case without articles.\nARTICLE:\n"
+            texts = pdf["prompt"].tolist()
+            found = [a for i in range(0, len(texts), batch_size) for a in answers(texts[i:i + batch_size])]
+            yield pdf[["gkg_id", "part"]].assign(reply=[a[0] for a in found], error=[a[1] for a in found])
+
+    return prompts.select("gkg_id", "part", "prompt").mapInPandas(run, REPLY_SCHEMA)
+
+
+# What the model is told before each piece of text. The reply parser reads these keys; everything else is optional.
+TASK = (
+    "You turn news into a knowledge graph. Answer with JSON only: a list with one object for each stated fact.\n"
+    'Example: [{"subject_entity": "river", "subject_type": "water body", "relationship": "flooded", '
+    '"object_entity": "village", "object_type": "settlement", "location_context": "Example Town", '
+    '"latitude": 27.7, "longitude": 85.3, "country_code": "NP"}]\n'
+    "Write null for what the text leaves open, and [] if it states no fact.\n\n"
 )
-PROMPT_TAIL = "\nJSON:"
-MAX_PROMPT_CHARS = 8000
 
 
-def build_prompts(articles: DataFrame, min_chars: int = 100, max_chars: int = MAX_PROMPT_CHARS) -> DataFrame:
-    """(gkg_id, prompt) for articles with at least ``min_chars`` of text, cut to ``max_chars``."""
-    ok = articles.filter(F.col("text").isNotNull() & (F.length("text") >= min_chars))
-    return ok.select("gkg_id", F.concat(F.lit(PROMPT_HEAD), F.substring("text", 1, max_chars), F.lit(PROMPT_TAIL))
-                     .alias("prompt"))
+def build_prompts(articles: DataFrame, min_chars: int = 100, piece_chars: int = 8000, overlap: int = 500) -> DataFrame:
+    """(gkg_id, part, prompt) for articles with at least ``min_chars`` of text.
+
+    A text longer than ``piece_chars`` goes in several parts, each beginning with the last ``overlap`` characters of
+    the part before, so that no sentence is lost at a border.
+    """
+    ok = articles.filter(F.length("text") >= min_chars)
+    steps = F.greatest(F.lit(1), F.ceil((F.length("text") - overlap) / F.lit(piece_chars - overlap))).cast("int")
+    parts = ok.select("gkg_id", "text", F.explode(F.sequence(F.lit(0), steps - 1)).alias("part"))
+    piece = F.substring("text", F.col("part") * (piece_chars - overlap) + 1, F.lit(piece_chars))
+    return parts.select("gkg_id", "part", F.concat(F.lit(TASK), piece).alias("prompt"))
+
+
+def article_replies(articles: DataFrame, model_factory: Callable, requested_at: dt.datetime) -> DataFrame:
+    """Replies of a model to whole articles (gkg_id, url, event_timestamp, text), in the columns of logged replies.
+
+    The facts found in an article's parts are merged into one list, each once. If any part fails, the whole article
+    counts as failed, so that it is tried again rather than stored in part.
+    """
+    answers = generate_replies(build_prompts(articles), model_factory).checkpoint()
+    facts = F.transform("parts", lambda p: reply_elements(clean_reply(p["reply"])))
+    whole = answers.groupBy("gkg_id").agg(
+        F.sort_array(F.collect_list(F.struct("part", "reply"))).alias("parts"), F.max("error").alias("error"))
+    merged = F.concat(F.lit("["), F.array_join(F.array_distinct(F.flatten(facts)), ","), F.lit("]"))
+    # One part that is no list makes the whole reply unusable, as it would for a short article.
+    one = F.when(F.size("parts") == 1, F.col("parts")[0]["reply"]).otherwise(F.coalesce(merged, F.lit("")))
+    return articles.select("gkg_id", "url", "event_timestamp").join(whole, "gkg_id").select(
+        F.xxhash64("gkg_id", F.lit(str(requested_at))).alias("call_id"), "gkg_id", "url", "event_timestamp", F.lit("caller").alias("model"),
+        F.lit(requested_at).cast("timestamp").alias("requested_at"),
+        F.when(F.col("error").isNull(), one).alias("reply"), "error")
 
 
 def lexicon_extractor_factory(relations: dict[str, str] | None = None) -> Callable:

@@ -3,13 +3,16 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecograph.operators import crawl, ecology, extraction, landcover, news
+from ecograph.operators.models import article_replies
 from ecograph.sources.schemas import KG_ENRICHED
 from ecograph.sources.store import GraphStore, conform
 from ecograph.sources.tables import Tables
@@ -48,7 +51,28 @@ def extracted_triples(tables: Tables, articles: DataFrame | None) -> DataFrame:
     parsed = extraction.parse_replies(tables.replies)
     if articles is not None:
         parsed = parsed.join(articles.select("gkg_id"), "gkg_id", "left_semi")
-    return extraction.extract_graph(parsed, crawl.page_text(tables.crawl), tables.gazetteer).checkpoint()
+    return extraction.extract_graph(parsed, pages_of(tables.crawl, parsed), tables.gazetteer).checkpoint()
+
+
+def pages_of(fetches: DataFrame, articles: DataFrame) -> DataFrame:
+    """Body text of the pages that the articles' ``url`` names; no other page is cleaned."""
+    return crawl.page_text(fetches.join(articles.select("url").distinct(), "url", "left_semi"))
+
+
+def with_live_replies(tables: Tables, store: GraphStore, articles: DataFrame, model: Callable,
+                      asked_at: dt.datetime) -> Tables:
+    """The tables with replies that ``model`` gives to the articles' pages, in place of logged ones.
+
+    Replies are stored before anything reads them. An article with a successful reply, even one without facts, is
+    never asked about again; one whose call failed is tried in the next run.
+    """
+    answered = store.replies_table.read().filter("error IS NULL").select("gkg_id")
+    pages = pages_of(tables.crawl, articles).select("url", "text")
+    todo = articles.join(answered, "gkg_id", "left_anti").join(pages, "url")
+    store.replies_table.write(article_replies(todo, model, asked_at))
+    live = copy.copy(tables)
+    live.replies = store.replies_table.read()
+    return live
 
 
 def graph_rows(tables: Tables, articles: DataFrame | None) -> DataFrame:
@@ -76,7 +100,7 @@ def stage_counts(tables: Tables, articles: DataFrame, enriched: DataFrame | None
 
     ``enriched`` and ``loaded`` may be passed when a run has already materialized them.
     """
-    pages = crawl.page_text(tables.crawl)
+    pages = pages_of(tables.crawl, articles)
     with_text = articles.join(extraction.articles_with_text(pages), "url", "left_semi")
     chosen = extraction.chosen_replies(tables.replies).select("gkg_id")
     with_reply = with_text.join(chosen, "gkg_id", "left_semi")
@@ -112,6 +136,7 @@ def build_enriched_graph(
     limit: int | None = DEFAULT_LIMIT,
     batches: int = 1,
     max_batches: int | None = None,
+    model: Callable | None = None,
 ) -> BuildResult:
     """Append the graph rows of newly selected articles to kg_enriched.
 
@@ -119,7 +144,8 @@ def build_enriched_graph(
     appends nothing. Rows are computed once and checkpointed, then appended in
     ``batches`` groups of whole articles. A group counts once all of its rows are stored,
     so a run that stops at any moment leaves no article in part, and the next run
-    continues. ``max_batches`` bounds the work of one run. Every row of a run gets the run's
+    continues. ``max_batches`` bounds the work of one run. With ``model``, a factory of a
+    text model, the articles are read by it in this run; otherwise logged replies are used. Every row of a run gets the run's
     UTC start as load_timestamp. Failed replies and null event ids are quarantined.
     """
     run_id = uuid.uuid4().hex
@@ -129,6 +155,8 @@ def build_enriched_graph(
     # Materialized: after the append the anti join would no longer see these articles.
     articles = articles.join(stored_ids, "gkg_id", "left_anti").checkpoint(eager=True)
 
+    if model is not None:
+        tables = with_live_replies(tables, store, articles, model, started)
     rows = graph_rows(tables, articles).withColumn("load_timestamp", F.lit(started).cast("timestamp"))
     rows = conform(rows, KG_ENRICHED).checkpoint(eager=True)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ecograph.functions.embedding import hashed_embedding
 from ecograph.functions.text import normalize_entity
-from ecograph.operators import crawl, ecology, extraction, graph, landcover, news, reports, vectors
+from ecograph.operators import crawl, ecology, extraction, graph, landcover, models, news, reports, vectors
 from ecograph.plans import build as build_plan
 from ecograph.plans import embed as embed_plan
 from ecograph.session import new_run_dir
@@ -327,6 +327,22 @@ def build_full_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.enriched().select(*GRAPH_OUT)
 
 
+def generate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stand-in model's reply to every part of each selected article that has a page of at least 100 characters."""
+    t = _t(spark, data_dir)
+    articles = build_plan.selected_articles(t, days_ago=build_plan.FULL_DAYS_AGO, limit=None)
+    pages = build_plan.pages_of(t.crawl, articles).select("url", "text")
+    return models.generate_replies(models.build_prompts(articles.join(pages, "url")), models.lexicon_extractor_factory())
+
+
+def build_graph_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full build with a model reading the articles as part of the job, here the stand-in."""
+    store = GraphStore(spark, new_run_dir(spark, "live"))
+    build_plan.build_enriched_graph(spark, _t(spark, data_dir), store, days_ago=build_plan.FULL_DAYS_AGO, limit=None,
+                                    model=models.lexicon_extractor_factory())
+    return store.enriched().select(*GRAPH_OUT)
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts per stage of one default build run on an empty graph."""
     store = GraphStore(spark, new_run_dir(spark, "stages"))
@@ -377,11 +393,10 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_entities_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity embeddings through the model path (batched mapInPandas), here with the Python stand-in model."""
-    from ecograph.operators.models import embed_with_model, hashed_embedder_factory
-
     g = build_plan.full_graph(_t(spark, data_dir))
     texts = g.select(F.col("subject_entity").alias("text")).unionByName(g.select(F.col("object_entity").alias("text")))
-    return embed_with_model(texts.filter(F.col("text").isNotNull()).distinct(), "text", hashed_embedder_factory())
+    return models.embed_with_model(texts.filter(F.col("text").isNotNull()).distinct(), "text",
+                                   models.hashed_embedder_factory())
 
 
 def kg_sql(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ecograph.sources.schemas import KG_EMBEDDED, KG_ENRICHED, REJECTS
+from ecograph.sources.schemas import KG_EMBEDDED, KG_ENRICHED, REJECTS, REPLIES
 
 LOG = "number long, batch string, replaces boolean"
 
@@ -69,13 +69,14 @@ class StoredTable:
 
 
 class GraphStore:
-    """kg_enriched, kg_embedded, the quarantine and the stage counts under one root folder."""
+    """kg_enriched, kg_embedded, the quarantine, live replies and stage counts under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
         self.enriched_table = StoredTable(spark, f"{root}/kg_enriched", KG_ENRICHED)
         self.embedded_table = StoredTable(spark, f"{root}/kg_embedded", KG_EMBEDDED)
         self.rejects_table = StoredTable(spark, f"{root}/rejects", REJECTS_WITH_RUN)
+        self.replies_table = StoredTable(spark, f"{root}/replies", REPLIES)
         self.stage_counts_table = StoredTable(spark, f"{root}/stage_counts", STAGE_COUNTS)
 
     def enriched(self) -> DataFrame:
