@@ -22,6 +22,7 @@ from ecograph.operators.graph import connected_components
 ORDERS, STEP = 16, 4  # each order starts at another part of the signature
 VALUES = ORDERS * STEP
 REACH = 12  # how far apart in an order two neighbours may be
+CLOSEST, PIECE_ROWS = 32, 4096
 BLOCK_ROWS = 65_536
 MULTIPLIERS, OFFSETS = np.random.default_rng(7).integers(0, 2**64, (2, VALUES, 1), "u8")
 MULTIPLIERS |= np.uint64(1)
@@ -76,7 +77,8 @@ def neighbours(tree: np.ndarray, values: np.ndarray, similarity: float) -> tuple
 
     Rows that share the first values form a region. In a region of more than ``REACH`` rows each row is also paired with
     the one nearest to what most of them have, which ties together copies of one document that differ in different
-    places. Rows surely similar to it need no distant neighbours.
+    places. Rows surely similar to it need no distant neighbours. The others are rare, and each of them is paired with
+    the ``CLOSEST`` of up to ``PIECE_ROWS`` rows of its region, wherever they stand.
     """
     spread = (similarity * (1 - similarity) / VALUES) ** 0.5
     least, surely = VALUES * (similarity - 4 * spread), VALUES * (similarity + spread)
@@ -96,6 +98,13 @@ def neighbours(tree: np.ndarray, values: np.ndarray, similarity: float) -> tuple
         own = np.flatnonzero(alike >= least)
         own = own[own != centre]
         found.append((own + first, np.full(len(own), first + centre), alike[own], np.ones(len(own), bool)))
+        for row in np.flatnonzero(alike < surely):
+            at = row - row % PIECE_ROWS
+            same = (region[at:at + PIECE_ROWS] == region[row]).sum(1)
+            same[row - at] = 0
+            own = np.argsort(same, kind="stable")[-CLOSEST:]
+            own = own[same[own] >= least]
+            found.append((np.full(len(own), first + row), own + at + first, same[own], np.zeros(len(own), bool)))
     for apart in range(1, min(REACH, rows - 1) + 1):
         keep = tree[apart:] == tree[:-apart]
         if apart > 1:
@@ -183,7 +192,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, te
     pairs = written(_candidates(sets, similarity), "candidate-pairs")
 
     involved = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    texts = written(named.join(involved, "id", "left_semi"), "candidate-texts")
+    # Always by shuffle: the ids grow with the documents, so a copy for every task would not last.
+    texts = written(named.join(involved.hint("merge"), "id", "left_semi"), "candidate-texts")
 
     ends = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "alike", "central"))
     best = ends.groupBy("a").agg(F.max(F.struct("central", "alike", "b")).alias("best"))
