@@ -6,6 +6,8 @@ vertices are handled by the partial (map-side) aggregation of contributions.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def entity_vertices(graph: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iter: int = 400, check_every: int = 5) -> DataFrame:
+             check_every: int = 5) -> DataFrame:
     """PageRank summing to 1; a vertex without out-edges spreads its rank over all vertices.
 
     Each iteration is one join and one partial aggregate over the previous ranks,
@@ -41,7 +43,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     base = vertices.join(has_out, "id", "left").select(
         "id", F.coalesce("has_out", F.lit(False)).alias("has_out")).checkpoint()
     ranks = base.withColumn("pr", F.lit(1.0 / n)).checkpoint()
-    for it in range(1, max_iter + 1):
+    for it in itertools.count(1):
         dangling = ranks.filter(~F.col("has_out")).agg(F.coalesce(F.sum("pr"), F.lit(0.0))).first()[0]
         contrib = ranks.join(norm_edges, ranks.id == norm_edges.src).groupBy("dst").agg(
             F.sum(F.col("pr") * F.col("p")).alias("c"))

@@ -122,13 +122,15 @@ def _partition_top_k(broadcast_queries, k: int, exact: bool, decimals: int = SCO
                 idx = np.nonzero(valid)[0]
                 r = np.round(col[idx].astype(np.float64), decimals)
                 if len(idx) > k:
-                    kth = np.partition(r, len(r) - k)[len(r) - k]
-                    # keep ties at the k-th rounded score so the final event_id order is exact
-                    keep = r >= kth if exact else np.argsort(-r, kind="stable")[:k]
-                    idx = idx[keep]
+                    # exactly k rows leave the batch; ties at the k-th score go to the smallest event_ids
+                    near = np.nonzero(r >= np.partition(r, len(r) - k)[len(r) - k])[0]
+                    order = np.lexsort((ids[idx[near]].astype(str), -r[near]))[:k]
+                    idx = idx[near[order]]
                 out_q.extend([qid] * len(idx))
                 out_e.extend(ids[idx].tolist())
-                out_s.extend(col[idx].astype(np.float64).tolist())
+                # chosen rows are scored in double precision, whatever chose them
+                full = [np.where(good[idx], m[idx] @ qmat[j], neg) for m, good, d in ((s, s_ok, ds), (o, o_ok, do)) if d]
+                out_s.extend(np.max(full, axis=0).tolist())
             yield pd.DataFrame({"query_id": out_q, "event_id": out_e, "score": out_s})
     return run
 
@@ -169,6 +171,7 @@ def vector_top_k(spark: SparkSession, kg_embedded: DataFrame, queries: DataFrame
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
-    w = Window.partitionBy("query_id").orderBy(F.round("score", SCORE_DECIMALS).desc(), F.col("event_id").asc())
+    order = F.round("score", SCORE_DECIMALS) if exact else F.col("score")
+    w = Window.partitionBy("query_id").orderBy(order.desc(), F.col("event_id").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "event_id", "score")
