@@ -42,15 +42,14 @@ def embed(codes: np.ndarray, walk: int) -> np.ndarray:
     two thirds, and what follows is alike for all.
     """
     rows, length = codes.shape
-    padded = np.hstack([codes, np.full((rows, 1), END, codes.dtype)])
-    steps = 3 * length // 2
-    at, every, out = np.zeros(rows, "i8"), np.arange(rows), np.empty((rows, steps), "u8")
-    for step in range(steps):
-        symbol = padded[every, at].astype("u8")
-        out[:, step] = symbol
-        coin = _mixed(symbol + np.uint64((step + 1) * 0x9E3779B97F4A7C15 + walk * 0xD1B54A32D192ED03 & 2**64 - 1))
-        at = np.minimum(at + (coin & np.uint64(1)).astype("i8"), length)
-    return out
+    symbols = np.hstack([codes, np.full((rows, 1), END, codes.dtype)]).astype("u8").ravel()
+    coins = _mixed(symbols + np.uint64((walk + 1) * 0x9E3779B97F4A7C15 & 2**64 - 1))  # one bit of these for each step
+    at = np.arange(rows) * (length + 1)
+    end, out = at + length, np.empty((3 * length // 2, rows), "u8")
+    for step in range(len(out)):
+        out[step] = symbols[at]
+        at = np.minimum(at + (coins[at] >> np.uint64(step % 64) & np.uint64(1)).view("i8"), end)
+    return out.T
 
 
 def _keys(embedded: np.ndarray, repeat: int) -> np.ndarray:
