@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecograph.functions.text import is_http_url, strip_ws, url_host, url_key
+from ecograph.functions.text import is_http_url, url_host, url_key
 from ecograph.operators.ecology import NPP_SCALE
 from ecograph.functions.geo import ring_bounds
 
