@@ -104,7 +104,8 @@ def stage_counts(tables: Tables, articles: DataFrame, enriched: DataFrame | None
     with_text = articles.join(extraction.articles_with_text(pages), "url", "left_semi")
     chosen = extraction.chosen_replies(tables.replies).select("gkg_id")
     with_reply = with_text.join(chosen, "gkg_id", "left_semi")
-    rejected = with_reply.join(extraction.reply_rejects(tables.replies).select("gkg_id"), "gkg_id", "left_semi")
+    # From all articles with text: one whose calls all failed has no reply to choose.
+    rejected = with_text.join(extraction.reply_rejects(tables.replies).select("gkg_id"), "gkg_id", "left_semi")
     triples = extraction.parse_replies(tables.replies).join(with_reply.select("gkg_id"), "gkg_id", "left_semi")
     grounded = extracted_triples(tables, articles)
     enriched = graph_rows(tables, articles) if enriched is None else enriched

@@ -1,5 +1,7 @@
 """Job-level properties: reruns add nothing, restarts end where one run ends, streams equal their batch twins."""
 
+import copy
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,18 @@ def test_build_rerun_appends_nothing_and_embed_is_incremental(spark, sf001):
     assert store.embedded().count() == n1
 
 
+def test_articles_without_a_successful_call_count_as_rejected(spark, sf0001):
+    t = copy.copy(Tables(spark, sf0001))
+    articles = build.selected_articles(t, days_ago=build.FULL_DAYS_AGO, limit=None).checkpoint()
+    # Made up for this test: every logged call failed.
+    t.replies = t.replies.withColumn("reply", F.lit(None).cast("string")).withColumn("error", F.lit("timeout"))
+    none = articles.limit(0)
+    counts = {r.stage: r.n_rows for r in build.stage_counts(t, articles, none, none).collect()}
+    asked = articles.join(t.replies, "gkg_id", "left_semi").count()
+    assert counts["with_reply"] == 0
+    assert 0 < counts["rejected"] <= min(asked, counts["with_text"])
+
+
 def test_resume_after_stop_equals_one_run(spark, sf001):
     t = Tables(spark, sf001)
     one = GraphStore(spark, new_run_dir(spark, "test-one"))
