@@ -1,9 +1,9 @@
 """Group near-duplicate documents with a MinHash LSH forest.
 
 Each distinct set of word shingles gets one signature, which is sorted in several rotated orders. Similar sets share long
-prefixes in some order and so become neighbours there. Where few signatures are alike, neighbours with short common
-prefixes are compared, and where many are, only those with long ones: the depth follows the region. All candidate links
-are confirmed on the full shingle sets.
+prefixes in some order and so become neighbours there. Links between neighbours, confirmed on the full shingle sets, join
+most copies at little cost. Then all sets that share the first values of an order, but are still apart, are compared with
+each other, however many they are.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from ecograph.operators.graph import connected_components
 ORDERS, STEP = 16, 4  # each order starts at another part of the signature
 VALUES = ORDERS * STEP
 REACH = 12  # how far apart in an order two neighbours may be
-CLOSEST, PIECE_ROWS = 32, 4096
+SLICE_ROWS = 1024  # of a region, as many as one task compares with as many others
 BLOCK_ROWS = 65_536
 MULTIPLIERS, OFFSETS = np.random.default_rng(7).integers(0, 2**64, (2, VALUES, 1), "u8")
 MULTIPLIERS |= np.uint64(1)
@@ -72,16 +72,23 @@ def _fingerprints(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(measure, f"id {id_type}, n_shingles long, digest binary, signature binary")
 
 
+def _spread(similarity: float) -> float:
+    """Standard deviation of the share of values that agree in two sets of this similarity."""
+    return (similarity * (1 - similarity) / VALUES) ** 0.5
+
+
+def _least_alike(similarity: float) -> float:
+    return VALUES * (similarity - 4 * _spread(similarity))
+
+
 def neighbours(tree: np.ndarray, values: np.ndarray, similarity: float) -> tuple[np.ndarray, ...]:
     """Candidate pairs among rows in sorted order: two row numbers, how many values agree, is one a region's centre.
 
     Rows that share the first values form a region. In a region of more than ``REACH`` rows each row is also paired with
     the one nearest to what most of them have, which ties together copies of one document that differ in different
-    places. Rows surely similar to it need no distant neighbours. The others are rare, and each of them is paired with
-    the ``CLOSEST`` of up to ``PIECE_ROWS`` rows of its region, wherever they stand.
+    places. Rows surely similar to it need no distant neighbours.
     """
-    spread = (similarity * (1 - similarity) / VALUES) ** 0.5
-    least, surely = VALUES * (similarity - 4 * spread), VALUES * (similarity + spread)
+    least, surely = _least_alike(similarity), VALUES * (similarity + _spread(similarity))
     rows = len(values)
     new = np.ones(rows, bool)
     new[1:] = (tree[1:] != tree[:-1]) | (values[1:, :STEP] != values[:-1, :STEP]).any(1)
@@ -98,13 +105,6 @@ def neighbours(tree: np.ndarray, values: np.ndarray, similarity: float) -> tuple
         own = np.flatnonzero(alike >= least)
         own = own[own != centre]
         found.append((own + first, np.full(len(own), first + centre), alike[own], np.ones(len(own), bool)))
-        for row in np.flatnonzero(alike < surely):
-            at = row - row % PIECE_ROWS
-            same = (region[at:at + PIECE_ROWS] == region[row]).sum(1)
-            same[row - at] = 0
-            own = np.argsort(same, kind="stable")[-CLOSEST:]
-            own = own[same[own] >= least]
-            found.append((np.full(len(own), first + row), own + at + first, same[own], np.zeros(len(own), bool)))
     for apart in range(1, min(REACH, rows - 1) + 1):
         keep = tree[apart:] == tree[:-apart]
         if apart > 1:
@@ -142,13 +142,84 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
         if held:
             yield pairs(held)
 
-    # Two neighbours that a partition border parts in one order are next to each other in others.
+    # Neighbours that a border parts are compared later, if they are still apart.
     ordered = orders.repartitionByRange("tree", "turned", "id").sortWithinPartitions("tree", "turned", "id")
     found = ordered.mapInArrow(compare, f"a {id_type}, b {id_type}, alike int, central boolean").where("a != b")
     return found.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.max("alike").alias("alike"), F.max("central").alias("central"))
 
 
+def pairs_apart(labels: np.ndarray, values: np.ndarray, sides: np.ndarray, tree: int,
+                similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs that may be similar and have different labels.
+
+    ``sides`` tells the two slices of a region apart; rows of one slice are not paired with each other then. Pairs that
+    also share the first values of an earlier order are left to that one.
+    """
+    split = sides.min() != sides.max()
+    names, own, counts = np.unique(labels, return_inverse=True, return_counts=True)
+    # Of two rows with different labels, one at least is outside the largest group.
+    outside = np.flatnonzero(sides == sides.min()) if split else np.flatnonzero(own != counts.argmax())
+    found = []
+    for row in outside:
+        near = (values == values[row]).sum(1) >= _least_alike(similarity)
+        near &= own != own[row]
+        if split:
+            near &= sides != sides[row]
+        else:
+            near &= (own == counts.argmax()) | (np.arange(len(own)) > row)
+        others = np.flatnonzero(near)
+        if len(others):
+            shared = (values[others] == values[row]).reshape(-1, ORDERS, STEP).all(2)
+            others = others[shared.argmax(1) == tree]
+            found.append((np.full(len(others), row), others))
+    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True)) if found else (np.empty(0, "i8"),) * 2
+
+
+def _still_apart(sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a < b) of set ids that may be similar and have different labels, for sets (id, signature, label).
+
+    Two sets meet if they share the first values of any order. Regions with several labels are dealt out in slices, and
+    each slice outside the region's largest group meets every slice.
+    """
+    id_type = sets.schema["id"].dataType.simpleString()
+    firsts = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring("signature", t * STEP + 1, STEP).alias("first"))
+                       for t in range(ORDERS)))
+    placed = sets.select("id", "label", "signature", F.explode(firsts).alias("o")).select("o.*", "id", "label", "signature")
+    groups = placed.groupBy("tree", "first", "label").agg(F.count("*").alias("n"))
+    regions = groups.groupBy("tree", "first").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+    whole = F.col("n") <= SLICE_ROWS
+    regions = regions.where("labels > 1").select(
+        "tree", "first", F.col("main.label").alias("main"),
+        F.when(whole, 1).otherwise(F.ceil((F.col("n") - F.col("main.n")) / SLICE_ROWS)).alias("open"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("main.n") / SLICE_ROWS)).alias("closed"))
+    regions = written(regions, "regions")
+
+    in_main = (F.col("label") == F.col("main")) & (F.col("closed") > 0)
+    dealt = F.xxhash64("id")
+    rows = placed.join(regions.hint("merge"), ["tree", "first"]).withColumn("slice", F.when(
+        in_main, F.col("open") + F.pmod(dealt, "closed")).otherwise(F.pmod(dealt, "open")))
+    met = F.when(in_main, F.col("open")).otherwise(F.col("open") + F.col("closed"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), met - 1)))
+    rows = rows.select("tree", "first", F.least("slice", "other").alias("x"), F.greatest("slice", "other").alias("y"),
+                       "slice", "id", "label", "signature")
+
+    def compare(table):
+        sides = table.column("slice").to_numpy()
+        x, y = table.column("x")[0].as_py(), table.column("y")[0].as_py()
+        ids = table.column("id").combine_chunks()
+        one = other = np.empty(0, "i8")
+        if x == y or sides.min() != sides.max():
+            values = np.frombuffer(b"".join(table.column("signature").to_pylist()), "u1").reshape(-1, VALUES)
+            labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
+            one, other = pairs_apart(labels, values, sides, table.column("tree")[0].as_py(), similarity)
+        return pa.table({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(other))})
+
+    found = rows.groupBy("tree", "first", "x", "y").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """Those pairs whose full shingle sets are similar."""
     percent = round(100 * similarity)
@@ -180,7 +251,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, te
     their component is null, and they are kept.
 
     Equal sets are compared once. The links that join most sets are confirmed first, and then those between sets that
-    are still apart, so large groups of copies cost about one comparison for each member.
+    are still apart, so large groups of copies cost about one comparison for each member. Many sets that are nearly, but
+    not quite, similar enough are all compared with each other.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = written(_fingerprints(named, words), "fingerprints")
@@ -204,7 +276,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, te
     for end in ("a", "b"):
         apart = apart.join(first.select(F.col("id").alias(end), F.col("label").alias(f"{end}_label")), end)
     apart = apart.where("a_label != b_label").select("a", "b")
-    more = written(_confirmed(apart, texts, words, similarity), "links")
+    links = links.unionByName(written(_confirmed(apart, texts, words, similarity), "links"))
+    labelled = written(sets.join(connected_components(sets, links), "id"), "labelled-sets")
+    rest = written(_still_apart(labelled, similarity), "candidate-pairs").join(pairs, ["a", "b"], "left_anti")
+    involved = rest.select(F.col("a").alias("id")).unionByName(rest.select(F.col("b").alias("id"))).distinct()
+    texts = written(named.join(involved.hint("merge"), "id", "left_semi"), "candidate-texts")
+    more = written(_confirmed(rest, texts, words, similarity), "links")
     # Equal ids with several texts link the sets of these texts.
     repeated = usable.where("digest is not null").join(classes.select("digest", "first"), "digest").where("id != first")
     repeated = repeated.select(F.col("first").alias("src"), F.col("id").alias("dst"))

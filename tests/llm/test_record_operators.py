@@ -50,6 +50,32 @@ def test_near_duplicates_equal_all_pairs(spark, words):
         1000: 0, 1001: 0, 1002: 1, 1003: 1, 1004: 1, 1005: 0}
 
 
+def test_similar_pairs_are_found_in_a_large_family(spark):
+    rng = random.Random(5)
+    family, texts, pairs = [f"w{i}" for i in range(100)], [], 60
+
+    def changed(places):
+        at = len(texts)
+        texts.append(" ".join(f"x{at}y{i}" if i in places else w for i, w in enumerate(family)))
+
+    for pair in range(500):
+        places = rng.sample(range(100), 11)
+        changed(places[:8])
+        if pair < pairs:  # 89 of 111 words are shared with the text before, and fewer with almost all others
+            changed(places[3:])
+    sets = [set(t.split()) for t in texts]
+    label = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            both = len(sets[a] & sets[b])
+            if 5 * both >= 4 * (200 - both) and label[a] != label[b]:
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert len(set(label)) > 400
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), words=1).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "x y z"), (2, "a b c")]
     got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
