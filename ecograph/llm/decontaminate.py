@@ -2,8 +2,8 @@
 
 Words are compared in order, without case and punctuation. Windows as long as an item are embedded by random walks that
 turn edit distance into Hamming distance (the CGK embedding), so samples of positions of the embedding agree for similar
-word sequences. Each repeat is one table of such samples, and repeats are added until simulated edits are found at the
-target rate. What agrees in any repeat is then aligned exactly.
+word sequences. Each repeat is one table of such samples. For each item length, repeats are added until simulated edits
+are found at the target rate. What agrees in any repeat is then aligned exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ from ecograph.llm.storage import written
 from ecograph.llm.tokens import in_slices
 
 WORD = re.compile(r"\w+")
-SAMPLED = 5  # positions of the embedding in one key
+SAMPLED = 5  # positions of the embedding in one key, or fewer for long items
+MOST_REPEATS = 512
+SIMULATED = 4000  # edited copies for each item length, so that a recall of 0.999 can be told
 WALKS = 8  # random walks, shared by the repeats in turn
 OTHER, END = 0, 1  # codes of a word that no item has, and of what follows a sequence
 LEAK = T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start", T.LongType()),
@@ -52,10 +54,14 @@ def embed(codes: np.ndarray, walk: int) -> np.ndarray:
     return out.T
 
 
-def _keys(embedded: np.ndarray, repeat: int) -> np.ndarray:
+def _positions(length: int, repeat: int, sampled: int) -> np.ndarray:
+    return np.random.default_rng(repeat).integers(0, length, SAMPLED)[:sampled]
+
+
+def _keys(embedded: np.ndarray, repeat: int, sampled: int) -> np.ndarray:
     """One number for each row from the positions that this repeat samples."""
     key = np.full(len(embedded), repeat, "u8")
-    for position in np.random.default_rng(repeat).integers(0, embedded.shape[1], SAMPLED):
+    for position in _positions(embedded.shape[1], repeat, sampled):
         key = _mixed(key * np.uint64(31) + embedded[:, position])
     return key
 
@@ -87,43 +93,48 @@ class ItemIndex:
         self.words = {n: np.zeros(len(self.vocabulary) + 2, bool) for n in self.by_length}
         for length, ids in self.by_length.items():
             self.words[length][np.concatenate([self.items[i] for i in ids])] = True
-        self.repeats = self._enough_repeats(target_recall)
+        self.plans = {n: self._enough_repeats(n, target_recall) for n in self.by_length}
         self.tables = {}
         for length, ids in self.by_length.items():
             codes = np.array([self.items[i] for i in ids])
             embedded = [embed(codes, w) for w in range(WALKS)]
-            for repeat in range(self.repeats):
-                keys = _keys(embedded[repeat % WALKS], repeat)
+            sampled, repeats = self.plans[length]
+            for repeat in range(repeats):
+                keys = _keys(embedded[repeat % WALKS], repeat, sampled)
                 order = np.argsort(keys, kind="stable")
                 self.tables[length, repeat] = keys[order], ids[order]
 
     def edits(self, length: int) -> int:
         return int(self.edit_share * length)
 
-    def _enough_repeats(self, target: float, sample: int = 300, most: int = 512) -> int:
-        """How many repeats find ``target`` of a sample of items after as many random edits as are allowed."""
-        rng = np.random.default_rng(0)
-        chosen = set(itertools.islice(self.items, sample))
-        missed = []
-        for length, ids in self.by_length.items():
-            whole = [self.items[i].tolist() for i in ids if i in chosen]
-            edited = [words[:] for words in whole]
-            for words in edited:
+    def _enough_repeats(self, length: int, target: float) -> tuple[int, int]:
+        """How many positions to sample, and in how many repeats, to find ``target`` of items with all allowed edits.
+
+        Edits shift what follows in the embedding, so the longer an item, the fewer positions agree.
+        """
+        rng = np.random.default_rng(length)
+        ids = self.by_length[length]
+        agree = [[] for _ in range(WALKS)]
+        rows = max(1, 4_000_000 // length)
+        for first in range(0, SIMULATED, rows):
+            whole = [self.items[ids[i % len(ids)]] for i in range(first, min(first + rows, SIMULATED))]
+            edited = []
+            for words in map(np.ndarray.tolist, whole):
                 for _ in range(self.edits(length)):
                     at = int(rng.integers(len(words)))
                     words[at:at + 1] = [[], [OTHER], [words[at], OTHER]][rng.integers(3)]
-                words[length:] = []
-                words += [OTHER] * (length - len(words))
-            if whole:
-                missed.append([(embed(np.array(whole), w), embed(np.array(edited), w)) for w in range(WALKS)])
-        left = [np.ones(len(walks[0][0]), bool) for walks in missed]
-        repeats = 0
-        while repeats < most and sum(map(np.sum, left)) > (1 - target) * len(chosen):
-            for walks, open_items in zip(missed, left, strict=True):
-                one, other = walks[repeats % WALKS]
-                open_items &= _keys(one, repeats) != _keys(other, repeats)
-            repeats += 1
-        return max(repeats, WALKS)
+                edited.append(words[:length] + [OTHER] * (length - len(words)))
+            for walk, parts in enumerate(agree):
+                parts.append(embed(np.array(whole), walk) == embed(np.array(edited), walk))
+        agree = [np.concatenate(parts) for parts in agree]
+        for sampled in range(SAMPLED, 0, -1):
+            missed = np.ones(SIMULATED, bool)
+            for repeat in range(MOST_REPEATS):
+                same = agree[repeat % WALKS]
+                missed &= ~same[:, _positions(same.shape[1], repeat, sampled)].all(1)
+                if repeat + 1 >= WALKS and missed.sum() <= (1 - target) * SIMULATED:
+                    return sampled, repeat + 1
+        raise ValueError(f"{MOST_REPEATS} repeats do not find {target} of the edited items of {length} words")
 
     def candidates(self, codes: np.ndarray) -> set[tuple[int, int]]:
         """(window start, item) wherever a window of ``codes`` and an item agree in some repeat."""
@@ -145,9 +156,10 @@ class ItemIndex:
                 weights = _mixed(np.arange(1, length + 1, dtype="u8"))
                 _, first_of, same = np.unique((windows.astype("u8") * weights).sum(1), return_index=True, return_inverse=True)
                 embedded = [embed(windows[first_of], w) for w in range(WALKS)]
-                for repeat in range(self.repeats):
+                sampled, repeats = self.plans[length]
+                for repeat in range(repeats):
                     keys, ids = self.tables[length, repeat]
-                    own = _keys(embedded[repeat % WALKS], repeat)[same]
+                    own = _keys(embedded[repeat % WALKS], repeat, sampled)[same]
                     first, last = np.searchsorted(keys, own, "left"), np.searchsorted(keys, own, "right")
                     for row in np.flatnonzero(last > first):
                         found.update((int(part[row]), int(i)) for i in ids[first[row]:last[row]])
@@ -186,7 +198,7 @@ class ItemIndex:
 
 
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text", edit_share: float = 0.1, min_words: int = 8, target_recall: float = 0.99,
+               item_text_col: str = "text", edit_share: float = 0.1, min_words: int = 8, target_recall: float = 0.999,
                block_items: int = 20_000) -> DataFrame:
     """``docs`` with ``leaks``: an array of (item_id, start, end, edits), empty where no benchmark item occurs.
 
@@ -194,6 +206,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
     words, as well as null and empty ones, are too short to tell a leak from chance and match nothing. A null text holds
     no leaks. Rows stay as they are, also repeated ones and those with null ids; an input column ``leaks`` is replaced.
 
+    ``target_recall`` is the share of passages with all allowed edits to find. It holds for each item length, and an error
+    is raised where it can't be reached.
+
     Nothing is shuffled. Items are sent to the tasks in blocks of ``block_items``, and a larger benchmark takes a pass
     over the stored documents for each block.
     """

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ecograph.llm.decontaminate import with_leaks
+from ecograph.llm.decontaminate import ItemIndex, with_leaks
 from ecograph.llm.line_dedup import drop_common_lines
 from ecograph.llm.packing import pack_documents, plan_slots
 from ecograph.llm.personal_data import find_personal_data, known_formats
@@ -123,6 +123,23 @@ def test_leaks_are_found_with_edits_and_clean_texts_are_left(spark):
         1: 1, 2: 1, 3: 0, 4: 0, 5: 2, 6: 0}
 
 
+def test_long_items_with_all_allowed_edits_are_found():
+    rng = random.Random(2)
+    items = [(i, " ".join(f"s{i}w{k}" for k in range(12))) for i in range(200)]
+    words = [f"long{k}" for k in range(200)]
+    texts = []
+    for _ in range(60):
+        edited = words[:]
+        for _ in range(20):
+            at = rng.randrange(len(edited))
+            edited[at:at + 1] = rng.choice([[], ["new"], [edited[at], "new"]])
+        texts.append(" ".join(["before", *edited, *["after"] * 40]))
+    found = ItemIndex([*items, (999, " ".join(words))], 0.1, 8, 0.999).leaks(texts)
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[999]] * 60
+    with pytest.raises(ValueError, match="12 words"):
+        ItemIndex(items, 0.1, 8, target_recall=1.1)
+
+
 def _passes_luhn(digits):
     doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
