@@ -10,7 +10,9 @@ from ecograph.llm.line_dedup import drop_common_lines
 from ecograph.llm.minhash import near_duplicates
 from ecograph.llm.packing import pack_documents
 from ecograph.llm.personal_data import KINDS, find_personal_data
+from ecograph.llm.similar_vectors import similar_vectors
 from ecograph.llm.storage import shared_folder
+from ecograph.llm.token_alignment import align_tokens
 from ecograph.llm.token_shards import read_token_shards, with_starts, write_token_shards
 from ecograph.llm.tokens import tokenizer_path
 from ecograph.llm.topk import quantize, top_k
@@ -96,3 +98,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = listed(F.filter(spans, lambda s: s["kind"] != "other"))
     return found.select("doc_id", *map(count, KINDS), F.sha2(base.cast("binary"), 256).alias("base_sha256"),
                         listed(spans).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level and of a sentencepiece tokenizer fit together."""
+    return align_tokens(_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                        tokenizer_path("piece_bpe_32k.model"))
+
+
+def similar_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many of its label have a cosine of at least 0.93 with it, and the group that such links form."""
+    return similar_vectors(_table(spark, folder, "embeddings"), threshold=0.93)
