@@ -15,6 +15,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from ecograph.llm.tokens import WordCachedEncoder, in_slices
 
 SPACE_MARK = "▁"  # stands for a space in sentencepiece vocabularies
 WORDS_KEPT = 300_000
+BLOCK_PAIRS = 1_000_000
+SCALARS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 CUT = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs array<long>, times array<int>"
 OUT = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()),
                  ("groups_sha256", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
@@ -186,35 +189,46 @@ def align_tokens(docs: DataFrame, a_path: str, b_path: str, text_col: str = "tex
     digest. Every row of ``docs`` gives one row, also where ids repeat or are null; no rows give none. Long texts are
     aligned whole, one at a time.
 
-    The table of linked ids is bounded by the two vocabularies, not by the corpus. Spark sends it to all tasks only
-    while it is below its own limit for that, and joins by shuffle beyond.
+    Documents are dealt into blocks of about ``BLOCK_PAIRS`` pairs of linked ids. The corpus-wide counts come back to each
+    block once for each of its distinct pairs, so little is shuffled even where no table is small enough to be sent whole.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = named.schema["id"].dataType.simpleString()
 
     def cut(batches):
-        aligner = worker_aligner(a_path, b_path)
+        aligner, block, held = worker_aligner(a_path, b_path), TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             at = 0
             for texts in in_slices(batch.column("text")):
                 rows = pa.Table.from_pylist(aligner.align(texts), OUT).to_batches()[0]
                 ids = batch.column("id").slice(at, len(texts))
-                yield pa.RecordBatch.from_arrays([ids, *rows.columns], ["id", *OUT.names])
+                yield pa.RecordBatch.from_arrays([ids, pa.repeat(block, len(texts)), *rows.columns],
+                                                 ["id", "block", *OUT.names])
                 at += len(texts)
+                held += len(rows.column("pairs").flatten())
+                if held >= BLOCK_PAIRS:
+                    block, held = block + 1, 0
 
-    aligned = named.mapInArrow(cut, f"id {id_type}, {CUT}").withColumn("row", F.monotonically_increasing_id())
-    aligned = written(aligned, "aligned-tokens")
+    aligned = written(named.mapInArrow(cut, f"id {id_type}, block long, {CUT}"), "aligned-tokens")
+    linked = aligned.select("block", F.explode(F.arrays_zip("pairs", "times")).alias("l"))
+    linked = written(linked.groupBy("block", F.col("l.pairs").alias("pair")).agg(F.sum("l.times").alias("n")), "linked-ids")
     n_b = sentencepiece.SentencePieceProcessor(model_file=b_path).get_piece_size()
-    linked = aligned.select(F.explode(F.arrays_zip("pairs", "times")).alias("l"))
-    counts = linked.groupBy(F.col("l.pairs").alias("pair")).agg(F.sum("l.times").alias("count"))
+    counts = linked.groupBy("pair").agg(F.sum("n").alias("count"))
     highest = F.max("count").over(Window.partitionBy(F.col("pair") % n_b))
-    counts = written(counts.withColumn("best", F.col("count") == highest), "linked-ids")
-
-    scalars = ["n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
-    links = aligned.select("row", "id", *scalars, F.explode_outer(F.arrays_zip("pairs", "times")).alias("l"))
-    links = links.select("row", "id", *scalars, F.col("l.pairs").alias("pair"), F.col("l.times").alias("times"))
-    summed = links.join(counts, "pair", "left").groupBy("row", "id", *scalars).agg(
-        F.coalesce(F.sum(F.when(F.col("best"), F.col("times"))), F.lit(0)).alias("n_best"),
-        F.coalesce(F.sum(F.col("times") * F.col("count")), F.lit(0)).alias("count_sum"))
-    return summed.select(F.col("id").alias(id_col), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
-                         "groups_sha256")
+    counted = linked.select("block", "pair").join(counts.withColumn("best", F.col("count") == highest), "pair")
+
+    def add_up(rows, counted):
+        counted = counted.sort_by("pair")
+        pairs, times = (rows.column(name).combine_chunks() for name in ("pairs", "times"))
+        at = np.searchsorted(counted.column("pair").to_numpy(), pairs.flatten().to_numpy())
+        times, ends = times.flatten().to_numpy().astype("i8"), np.cumsum(pairs.value_lengths().to_numpy())
+        for name, column in (("n_best", "best"), ("count_sum", "count")):
+            so_far = np.cumsum(times * counted.column(column).to_numpy()[at])
+            so_far = np.concatenate([[0], so_far])[np.concatenate([[0], ends])]
+            rows = rows.append_column(name, pa.array(np.diff(so_far)))
+        return rows.select(["id", *SCALARS])
+
+    out = aligned.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
+        add_up, f"id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
+                "groups_sha256 string")
+    return out.select(F.col("id").alias(id_col), *SCALARS)
