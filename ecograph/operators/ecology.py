@@ -43,23 +43,28 @@ def species_richness_at_places(gazetteer: DataFrame, occurrences: DataFrame, rad
     return species_richness(places, occurrences, ["place_id"], radius_m, approximate)
 
 
-def enrich_ecology(triples: DataFrame, tiles: DataFrame, occurrences: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
-    """Add net_primary_production (tile containing the point in the event's year) and
-    gbif_species_richness (distinct species within the radius, 0 when none).
+def with_productivity(triples: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Add net_primary_production of the tile that contains the point in the event's year.
 
-    Each measure is computed once per distinct point (and year) and joined back on
-    that whole key, so no triple is added or dropped.
+    Computed once for each distinct point and year and joined back on both, so no triple is added or dropped.
     """
     t = triples.withColumn("year", F.year("event_timestamp"))
-    points = t.select("latitude", "longitude", "year").distinct()
-    npp = npp_at_points(points, tiles, ["latitude", "longitude"]).select(
-        "latitude", "longitude", "year", "net_primary_production"
-    )
-    rich = species_richness(points.select("latitude", "longitude").distinct(), occurrences,
-                            ["latitude", "longitude"], radius_m).select(
-        "latitude", "longitude", "gbif_species_richness"
-    )
-    out = t.join(npp, ["latitude", "longitude", "year"], "left").join(rich, ["latitude", "longitude"], "left")
-    return out.withColumn(
-        "gbif_species_richness", F.coalesce(F.col("gbif_species_richness"), F.lit(0)).cast("long")
-    ).drop("year")
+    npp = npp_at_points(t.select("latitude", "longitude", "year").distinct(), tiles, ["latitude", "longitude"]).select(
+        "latitude", "longitude", "year", "net_primary_production")
+    return t.join(npp, ["latitude", "longitude", "year"], "left").drop("year")
+
+
+def with_richness(triples: DataFrame, occurrences: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
+    """Add gbif_species_richness, the distinct species within the radius of the point, 0 when none.
+
+    Computed once for each distinct point and joined back on it, so no triple is added or dropped.
+    """
+    rich = species_richness(triples.select("latitude", "longitude").distinct(), occurrences, ["latitude", "longitude"],
+                            radius_m).select("latitude", "longitude", "gbif_species_richness")
+    return triples.join(rich, ["latitude", "longitude"], "left").withColumn(
+        "gbif_species_richness", F.coalesce(F.col("gbif_species_richness"), F.lit(0)).cast("long"))
+
+
+def enrich_ecology(triples: DataFrame, tiles: DataFrame, occurrences: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
+    """Add both measures of the surroundings."""
+    return with_richness(with_productivity(triples, tiles), occurrences, radius_m)

@@ -8,8 +8,9 @@ Two lookups exist:
 * by label: the newest scene covering the point from a fixed start up to the start
   of the event's day; the most frequent label of the pixel under the point.
 
-Both are cell (and time-bucket) equi-joins followed by exact tests and a top-1
-aggregate, computed once per distinct place and time.
+Scenes are joined with distinct places by grid cell, which gives each place one
+timeline of the scenes over it. Events then search the timeline of their place, once
+for each distinct time or day.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ DAYS_BEFORE = 60
 DAYS_AFTER = 1
 SCENE_CELL_DEG = 0.1
 PIXEL_CELL_DEG = 0.01
-TIME_BUCKET_DAYS = 32
 LABEL_SINCE = dt.datetime(2023, 1, 1)
 
-POINT = ["latitude", "longitude", "event_timestamp"]
+PLACE = ["latitude", "longitude"]
+POINT = [*PLACE, "event_timestamp"]
 
 
 def with_box(points: DataFrame, buffer_m: float = BUFFER_M) -> DataFrame:
@@ -49,12 +50,23 @@ def _scene_cells(scenes: DataFrame, cell_deg: float) -> DataFrame:
     )
 
 
-def _newest(df: DataFrame, key: list[str]) -> DataFrame:
-    """Top-1 per key: newest start_time, then lowest scene_id (a partial aggregate)."""
-    best = df.groupBy(*key).agg(
-        F.max(F.struct(F.col("start_time"), (-F.col("scene_id")).alias("neg_id"))).alias("_b")
-    )
-    return best.select(*key, (-F.col("_b.neg_id")).alias("scene_id"))
+def scene_timelines(places: DataFrame, scenes: DataFrame, covers: F.Column) -> DataFrame:
+    """Per distinct place (latitude, longitude and its box): ``timeline``, the start and id of every scene that ``covers`` it.
+
+    Scenes are joined with places, not with events, so a place with very many events costs no more than any other.
+    """
+    cells = covering_cells(F.col("west"), F.col("south"), F.col("east"), F.col("north"), SCENE_CELL_DEG)
+    probes = places.withColumn("_c", F.explode(cells)).select(
+        "*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy")).drop("_c")
+    found = probes.join(_scene_cells(scenes, SCENE_CELL_DEG), ["cx", "cy"]).where(covers)
+    # A set, because a place and a scene can meet in several cells.
+    return found.groupBy(*PLACE).agg(
+        F.collect_set(F.struct("start_time", (-F.col("scene_id")).alias("neg_id"))).alias("timeline"))
+
+
+def newest_scene(in_time) -> F.Column:
+    """Id of the timeline's newest scene whose start is ``in_time``, of several the lowest; null if there is none."""
+    return -F.array_max(F.filter("timeline", lambda scene: in_time(scene["start_time"])))["neg_id"]
 
 
 def scene_for_points(
@@ -69,25 +81,13 @@ def scene_for_points(
     """Per distinct point key: the box and the newest scene overlapping it in the window (null if none)."""
     cols = list(dict.fromkeys(key + ["latitude", "longitude", time_col]))
     pts = with_box(points.select(*cols).distinct(), buffer_m)
-    bucket = TIME_BUCKET_DAYS
-    day = F.unix_date(F.to_date(F.col(time_col)))
-    probes = pts.withColumn(
-        "_c", F.explode(covering_cells(F.col("west"), F.col("south"), F.col("east"), F.col("north"), SCENE_CELL_DEG))
-    ).withColumn(
-        "tb", F.explode(F.sequence(F.floor((day - days_before - 1) / bucket), F.floor((day + days_after) / bucket)))
-    ).select("*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy")).drop("_c")
-    sc = _scene_cells(scenes, SCENE_CELL_DEG).withColumn(
-        "tb", F.floor(F.unix_date(F.to_date("start_time")) / bucket)
-    )
+    overlap = ((F.col("west") <= F.col("s_east")) & (F.col("east") >= F.col("s_west"))
+               & (F.col("south") <= F.col("s_north")) & (F.col("north") >= F.col("s_south")))
+    timelines = scene_timelines(pts.select(*PLACE, "west", "south", "east", "north").distinct(), scenes, overlap)
     t = F.col(time_col)
-    j = probes.join(sc, ["cx", "cy", "tb"]).filter(
-        (F.col("west") <= F.col("s_east")) & (F.col("east") >= F.col("s_west"))
-        & (F.col("south") <= F.col("s_north")) & (F.col("north") >= F.col("s_south"))
-        & (F.col("start_time") >= t - F.make_dt_interval(F.lit(days_before)))
-        & (F.col("start_time") < t + F.make_dt_interval(F.lit(days_after)))
-    )
-    chosen = _newest(j, key)
-    return pts.join(chosen, key, "left").select(*cols, "scene_id", "west", "south", "east", "north")
+    newest = newest_scene(lambda start: (start >= t - F.make_dt_interval(F.lit(days_before)))
+                          & (start < t + F.make_dt_interval(F.lit(days_after))))
+    return pts.join(timelines, PLACE, "left").select(*cols, newest.alias("scene_id"), "west", "south", "east", "north")
 
 
 def _pixels_in_cells(pixels: DataFrame, cell_deg: float, cols: list[str]) -> DataFrame:
@@ -164,24 +164,22 @@ def label_at_points(
     in [since, start of the day of ``time_col``). The newest wins, then the lowest id. The label
     is the most frequent non-null label of pixels whose half-open extent holds the point.
     """
-    cols = list(dict.fromkeys(key + ["latitude", "longitude", time_col]))
-    pts = points.select(*cols).distinct().withColumn(
-        "cx", cell_index(F.col("longitude"), SCENE_CELL_DEG)
-    ).withColumn("cy", cell_index(F.col("latitude"), SCENE_CELL_DEG))
-    sc = _scene_cells(scenes, SCENE_CELL_DEG)
-    day_start = F.to_date(F.col(time_col)).cast("timestamp_ntz")
-    j = pts.join(sc, ["cx", "cy"]).filter(
-        (F.col("s_west") <= F.col("longitude")) & (F.col("longitude") < F.col("s_east"))
-        & (F.col("s_south") <= F.col("latitude")) & (F.col("latitude") < F.col("s_north"))
-        & (F.col("start_time") >= F.lit(since)) & (F.col("start_time") < day_start)
-    )
-    chosen = _newest(j, key)
-    chosen = chosen.join(scenes.select("scene_id", "pixel_deg"), "scene_id").join(
-        pts.select(*cols).distinct(), key
-    )
+    keyed = points.select(*dict.fromkeys([*key, *PLACE]), F.to_date(time_col).alias("_day")).distinct()
+    days = keyed.select(*PLACE, "_day").distinct()
+    places = days.select(*PLACE).distinct().select(
+        *PLACE, F.col("longitude").alias("west"), F.col("latitude").alias("south"), F.col("longitude").alias("east"),
+        F.col("latitude").alias("north"))
+    inside = ((F.col("s_west") <= F.col("longitude")) & (F.col("longitude") < F.col("s_east"))
+              & (F.col("s_south") <= F.col("latitude")) & (F.col("latitude") < F.col("s_north")))
+    timelines = scene_timelines(places, scenes.where(F.col("start_time") >= F.lit(since)), inside)
+    # One search for each distinct place and day, and one look at the pixels for each distinct place and scene.
+    before = newest_scene(lambda start: start < F.col("_day").cast("timestamp_ntz"))
+    chosen = days.join(timelines, PLACE).select(*PLACE, "_day", before.alias("scene_id"))
+    chosen = chosen.where("scene_id IS NOT NULL")
+    spots = chosen.select(*PLACE, "scene_id").distinct().join(scenes.select("scene_id", "pixel_deg"), "scene_id")
     # Pixels whose centre c satisfies p - d/2 < c <= p + d/2 hold the point.
     half = F.col("pixel_deg") / 2
-    probes = chosen.withColumn(
+    probes = spots.withColumn(
         "_c", F.explode(covering_cells(F.col("longitude") - half, F.col("latitude") - half,
                                        F.col("longitude") + half, F.col("latitude") + half, PIXEL_CELL_DEG))
     ).select("*", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy")).drop("_c")
@@ -190,8 +188,9 @@ def label_at_points(
         (F.col("p_lon") - half <= F.col("longitude")) & (F.col("longitude") < F.col("p_lon") + half)
         & (F.col("p_lat") - half <= F.col("latitude")) & (F.col("latitude") < F.col("p_lat") + half)
     )
-    modes = jp.groupBy(*key).agg(F.mode("label", True).alias("label_id"))
-    out = chosen.join(modes, key, "left")
+    modes = jp.groupBy(*PLACE, "scene_id").agg(F.mode("label", True).alias("label_id"))
+    found = chosen.join(modes, [*PLACE, "scene_id"], "left")
+    out = keyed.join(found, [*PLACE, "_day"])
     return out.select(*key, "scene_id", F.col("label_id").cast("int").alias("label_id"),
                       label_name_safe(F.col("label_id")).alias("dominant_land_cover"))
 

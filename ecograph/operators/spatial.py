@@ -7,8 +7,8 @@
 * Point in polygon: tiles are exploded to the longitude-latitude cells their outline
   box touches; a point joins the tiles of its own cell and year, then ray casting
   decides strict containment.
-* Box overlap: both boxes are exploded to cells (and scenes to time buckets for the
-  windowed lookup); duplicates from shared cells are absorbed by the top-1 step.
+* Box overlap: both boxes are exploded to cells; duplicates from shared cells are
+  dropped when the matches of a place are collected.
 """
 
 from __future__ import annotations
@@ -69,6 +69,8 @@ def pairs_within_distance(
     """
     occ = occurrences_in_cubes(occurrences.select("species", "decimallatitude", "decimallongitude"), radius_m)
     pts = points_probing_cubes(points, radius_m)
+    # Hot cubes are counted, split and joined only among those that a point touches.
+    occ = occ.join(pts.select("kx", "ky", "kz").distinct(), ["kx", "ky", "kz"], "left_semi")
     j = salted_join(occ, pts, ["kx", "ky", "kz"], ["decimallatitude", "decimallongitude", "species"], rows_per_split)
     d = haversine_m(F.col("latitude"), F.col("longitude"), F.col("decimallatitude"), F.col("decimallongitude"))
     return j.filter(d <= F.lit(radius_m)).drop("kx", "ky", "kz", "decimallatitude", "decimallongitude")

@@ -72,7 +72,7 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def _partition_top_k(broadcast_queries, k: int, exact: bool, decimals: int = SCORE_DECIMALS):
+def _partition_top_k(broadcast_queries, k: int, decimals: int = SCORE_DECIMALS):
     """Per-batch top-k candidates per query; self-contained so workers need only numpy and pandas."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,11 +106,9 @@ def _partition_top_k(broadcast_queries, k: int, exact: bool, decimals: int = SCO
             for d in (ds, do):
                 if d is not None and d != qmat.shape[1]:
                     raise ValueError(f"embedding length mismatch: {d} != {qmat.shape[1]}")
-            dtype = np.float64 if exact else np.float32
-            q = qmat.astype(dtype)
             neg = -np.inf
-            ss = np.where(s_ok[:, None], s.astype(dtype) @ q.T, neg) if ds else np.full((len(pdf), len(q)), neg)
-            so = np.where(o_ok[:, None], o.astype(dtype) @ q.T, neg) if do else np.full((len(pdf), len(q)), neg)
+            ss = np.where(s_ok[:, None], s @ qmat.T, neg) if ds else np.full((len(pdf), len(qmat)), neg)
+            so = np.where(o_ok[:, None], o @ qmat.T, neg) if do else np.full((len(pdf), len(qmat)), neg)
             scores = np.maximum(ss, so)
             ids = pdf["event_id"].to_numpy()
             out_q, out_e, out_s = [], [], []
@@ -120,7 +118,7 @@ def _partition_top_k(broadcast_queries, k: int, exact: bool, decimals: int = SCO
                 if not valid.any():
                     continue
                 idx = np.nonzero(valid)[0]
-                r = np.round(col[idx].astype(np.float64), decimals)
+                r = np.round(col[idx], decimals)
                 if len(idx) > k:
                     # exactly k rows leave the batch; ties at the k-th score go to the smallest event_ids
                     near = np.nonzero(r >= np.partition(r, len(r) - k)[len(r) - k])[0]
@@ -128,21 +126,16 @@ def _partition_top_k(broadcast_queries, k: int, exact: bool, decimals: int = SCO
                     idx = idx[near[order]]
                 out_q.extend([qid] * len(idx))
                 out_e.extend(ids[idx].tolist())
-                # chosen rows are scored in double precision, whatever chose them
-                full = [np.where(good[idx], m[idx] @ qmat[j], neg) for m, good, d in ((s, s_ok, ds), (o, o_ok, do)) if d]
-                out_s.extend(np.max(full, axis=0).tolist())
+                out_s.extend(col[idx].tolist())
             yield pd.DataFrame({"query_id": out_q, "event_id": out_e, "score": out_s})
     return run
 
 
-def vector_top_k(spark: SparkSession, kg_embedded: DataFrame, queries: DataFrame, k: int = 10,
-                 exact: bool = True) -> DataFrame:
+def vector_top_k(spark: SparkSession, kg_embedded: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """Per query (query_id, vector): ranks 1..k of events by cosine similarity.
 
     Queries with an empty or zero vector return no rows. The number of queries is
     checked first; they are broadcast in chunks of at most MAX_BROADCAST_BYTES.
-    With ``exact=False`` candidates are chosen in single precision (scores returned
-    are still exact).
     """
     qs = queries.filter(F.size("vector") > 0).filter(F.exists("vector", lambda v: v != 0))
     n_queries = qs.count()
@@ -165,13 +158,12 @@ def vector_top_k(spark: SparkSession, kg_embedded: DataFrame, queries: DataFrame
         if not ids:
             continue
         bq = spark.sparkContext.broadcast((ids, qmat))
-        parts.append(events.mapInPandas(_partition_top_k(bq, k, exact), CANDIDATE_SCHEMA))
+        parts.append(events.mapInPandas(_partition_top_k(bq, k), CANDIDATE_SCHEMA))
     if not parts:
         return spark.createDataFrame([], "query_id string, rank int, event_id string, score double")
     cands = parts[0]
     for p in parts[1:]:
         cands = cands.unionByName(p)
-    order = F.round("score", SCORE_DECIMALS) if exact else F.col("score")
-    w = Window.partitionBy("query_id").orderBy(order.desc(), F.col("event_id").asc())
+    w = Window.partitionBy("query_id").orderBy(F.round("score", SCORE_DECIMALS).desc(), F.col("event_id").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "event_id", "score")

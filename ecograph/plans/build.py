@@ -6,7 +6,7 @@ from __future__ import annotations
 import copy
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ DEFAULT_LIMIT = 6
 # The at-scale run: every qualifying record of the whole time span.
 FULL_DAYS_AGO = 600
 
+# What enrichment adds to an event, in stored order. Each costs a join with a large table.
+MEASURES = ("net_primary_production", "dominant_land_cover", "gbif_species_richness")
+
 EVENT_ID_SEPARATOR = "\u001f"
 
 
@@ -33,15 +36,15 @@ def event_id(article_id, triple_pos, subject, relationship, obj) -> F.Column:
     return F.sha2(F.concat_ws(EVENT_ID_SEPARATOR, *parts), 256)
 
 
-def project_graph(rows: DataFrame) -> DataFrame:
-    """The kg_enriched columns (without load_timestamp) from enriched triples."""
+def project_graph(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """The kg_enriched columns (without load_timestamp) from enriched triples, with those ``measures`` that they have."""
     return rows.select(
         event_id(F.col("article_id"), F.col("triple_pos"), F.col("subject_entity"), F.col("relationship"),
                  F.col("object_entity")).alias("event_id"),
         F.col("article_url").alias("source_url"),
         F.to_date("event_timestamp").alias("publish_date"),
         "subject_entity", "relationship", "object_entity", "latitude", "longitude", "country_code",
-        "net_primary_production", "dominant_land_cover", "gbif_species_richness",
+        *[c for c in MEASURES if c in measures],
         "article_id", "subject_type", "object_type", "location_context", "event_timestamp",
     )
 
@@ -51,6 +54,7 @@ def extracted_triples(tables: Tables, articles: DataFrame | None) -> DataFrame:
     parsed = extraction.parse_replies(tables.replies)
     if articles is not None:
         parsed = parsed.join(articles.select("gkg_id"), "gkg_id", "left_semi")
+    parsed = parsed.checkpoint()  # read for the pages' URLs, for place names and for the triples
     return extraction.extract_graph(parsed, pages_of(tables.crawl, parsed), tables.gazetteer).checkpoint()
 
 
@@ -75,12 +79,17 @@ def with_live_replies(tables: Tables, store: GraphStore, articles: DataFrame, mo
     return live
 
 
-def graph_rows(tables: Tables, articles: DataFrame | None) -> DataFrame:
-    """Enriched graph rows of the given articles (all articles when None)."""
-    triples = extracted_triples(tables, articles)
-    eco = ecology.enrich_ecology(triples, tables.npp_tiles, tables.occurrences).checkpoint()
-    lc = landcover.enrich_land_cover(eco, tables.scenes, tables.pixels)
-    return project_graph(lc)
+def graph_rows(tables: Tables, articles: DataFrame | None, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Graph rows of the given articles (all articles when None), with only the ``measures`` asked for."""
+    rows = extracted_triples(tables, articles)
+    if "net_primary_production" in measures:
+        rows = ecology.with_productivity(rows, tables.npp_tiles)
+    if "gbif_species_richness" in measures:
+        rows = ecology.with_richness(rows, tables.occurrences)
+    if "dominant_land_cover" in measures:
+        # Land cover reads the rows twice, and what was joined so far should not be joined again.
+        rows = landcover.enrich_land_cover(rows.checkpoint() if len(measures) > 1 else rows, tables.scenes, tables.pixels)
+    return project_graph(rows, measures)
 
 
 def selected_articles(tables: Tables, as_of=DEFAULT_AS_OF, days_ago=DEFAULT_DAYS_AGO, region_code=news.DEFAULT_REGION,
@@ -88,10 +97,10 @@ def selected_articles(tables: Tables, as_of=DEFAULT_AS_OF, days_ago=DEFAULT_DAYS
     return news.select_news(tables.news_index, as_of, days_ago, region_code, themes, limit)
 
 
-def full_graph(tables: Tables) -> DataFrame:
+def full_graph(tables: Tables, measures: Sequence[str] = MEASURES) -> DataFrame:
     """The graph of every qualifying record in the index (no limit), computed without storing."""
     arts = selected_articles(tables, DEFAULT_AS_OF, FULL_DAYS_AGO, limit=None)
-    return graph_rows(tables, arts)
+    return graph_rows(tables, arts, measures)
 
 
 def stage_counts(tables: Tables, articles: DataFrame, enriched: DataFrame | None = None,

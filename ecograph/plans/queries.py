@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ecograph.functions.embedding import hashed_embedding
 from ecograph.functions.text import normalize_entity
-from ecograph.operators import crawl, ecology, extraction, graph, landcover, models, news, reports, vectors
+from ecograph.operators import crawl, ecology, extraction, graph, landcover, models, news, reports, vector_index, vectors
 from ecograph.plans import build as build_plan
 from ecograph.plans import embed as embed_plan
+from ecograph.plans import questions, updates
 from ecograph.session import new_run_dir
 from ecograph.sources.schemas import KG_ENRICHED
 from ecograph.sources.store import GraphStore
@@ -254,8 +255,7 @@ def zonal_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dominant land cover around each triple's place and time."""
     t = _t(spark, data_dir)
-    e = ecology.enrich_ecology(build_plan.extracted_triples(t, None), t.npp_tiles, t.occurrences)
-    return landcover.enrich_land_cover(e, t.scenes, t.pixels).select("article_id", "triple_pos", "dominant_land_cover")
+    return landcover.enrich_land_cover(build_plan.extracted_triples(t, None), t.scenes, t.pixels).select("article_id", "triple_pos", "dominant_land_cover")
 
 
 def land_cover_at_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -393,7 +393,7 @@ def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_entities_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entity embeddings through the model path (batched mapInPandas), here with the Python stand-in model."""
-    g = build_plan.full_graph(_t(spark, data_dir))
+    g = _full(spark, data_dir)
     texts = g.select(F.col("subject_entity").alias("text")).unionByName(g.select(F.col("object_entity").alias("text")))
     return models.embed_with_model(texts.filter(F.col("text").isNotNull()).distinct(), "text",
                                    models.hashed_embedder_factory())
@@ -409,26 +409,65 @@ def kg_sql(spark: SparkSession, data_dir: str) -> DataFrame:
         {"since": dt.date(2023, 1, 1)})
 
 
+# Questions that users of the graph ask, by column values and by meaning, with the values bound to each.
+QUESTIONS = [
+    ("""SELECT event_id
+        FROM (SELECT event_id, greatest(cosine_similarity(subject_embedding, embed_text(:question)),
+                                        cosine_similarity(object_embedding, embed_text(:question))) AS score
+              FROM kg_embedded)
+        WHERE score IS NOT NULL
+        ORDER BY round(score, 6) DESC, event_id
+        LIMIT 10""", {"question": "illegal logging or deforestation"}),
+    ("SELECT event_id FROM kg_embedded WHERE net_primary_production < :below", {"below": 0.2}),
+    ("""SELECT count(*), avg(gbif_species_richness)
+        FROM kg_embedded
+        WHERE contains(lower(subject_entity), :topic) OR contains(lower(relationship), :topic)
+           OR contains(lower(object_entity), :topic)""", {"topic": "pollut"}),
+    ("SELECT event_id FROM kg_embedded WHERE dominant_land_cover = :class", {"class": "crops"}),
+    ("SELECT country_code, count(*) FROM kg_embedded GROUP BY country_code", {}),
+    # A value that would match everything if it were pasted into the text.
+    ("SELECT event_id FROM kg_embedded WHERE country_code = :code", {"code": "NP' OR 'a'='a"}),
+    # These two fail, and only they do.
+    ("SELECT biodiversity_index FROM kg_embedded", {}),
+    ("DROP TABLE kg_embedded", {}),
+]
+
+
+def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to ``QUESTIONS`` over the embedded graph: one row for each answer, and for each question without one."""
+    store, _ = _embedded_store(spark, data_dir)
+    return questions.answer_questions(store.embedded(), QUESTIONS).select("question_id", "status", "answer")
+
+
+def repair_swapped_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full graph after events with exchanged latitude and longitude were put right, and which ones were."""
+    store, _ = _embedded_store(spark, data_dir)
+    repaired = updates.repair_swapped_places(store, _t(spark, data_dir)).withColumn("repaired", F.lit(True))
+    return store.enriched().join(repaired, "event_id", "left").select(
+        "event_id", "latitude", "longitude", F.coalesce("repaired", F.lit(False)).alias("repaired"), *updates.MEASURES)
+
+
 # ------------------------------------------------------------------ graph reports
 
 
-def _full(spark, data_dir) -> DataFrame:
-    return build_plan.full_graph(_t(spark, data_dir))
+def _full(spark, data_dir, *measures: str) -> DataFrame:
+    """The full graph with only those measures of the surroundings that a report reads."""
+    return build_plan.full_graph(_t(spark, data_dir), measures)
 
 
 def low_npp_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events where productivity is below 0.2."""
-    return reports.low_npp_events(_full(spark, data_dir))
+    return reports.low_npp_events(_full(spark, data_dir, "net_primary_production"))
 
 
 def avg_richness_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average species richness around pollution events."""
-    return reports.avg_richness_by_topic(_full(spark, data_dir))
+    return reports.avg_richness_by_topic(_full(spark, data_dir, "gbif_species_richness"))
 
 
 def events_by_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events in cropland."""
-    return reports.events_by_land_cover(_full(spark, data_dir))
+    return reports.events_by_land_cover(_full(spark, data_dir, "dominant_land_cover"))
 
 
 def events_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,17 +477,17 @@ def events_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def richness_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average and maximum richness around events per country."""
-    return reports.richness_by_country(_full(spark, data_dir))
+    return reports.richness_by_country(_full(spark, data_dir, "gbif_species_richness"))
 
 
 def npp_by_land_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average productivity and richness per land-cover class."""
-    return reports.npp_by_land_cover(_full(spark, data_dir))
+    return reports.npp_by_land_cover(_full(spark, data_dir, "net_primary_production", "dominant_land_cover", "gbif_species_richness"))
 
 
 def event_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places with the most events and their ecological context."""
-    return reports.event_hotspots(_full(spark, data_dir))
+    return reports.event_hotspots(_full(spark, data_dir, "gbif_species_richness"))
 
 
 def entity_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,14 +570,15 @@ def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact top-10 events for every distinct relationship text as a query."""
     _, res = _embedded_store(spark, data_dir)
     kg = res.appended
-    return vectors.vector_top_k(spark, kg, _relationship_queries(kg), 10, exact=True)
+    return vectors.vector_top_k(spark, kg, _relationship_queries(kg), 10)
 
 
 def approx_vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-10 events per relationship query with single-precision candidate selection."""
+    """Top-10 events per relationship query from a stored index that looks at a fifth of its cells."""
     _, res = _embedded_store(spark, data_dir)
-    kg = res.appended
-    return vectors.vector_top_k(spark, kg, _relationship_queries(kg), 10, exact=False)
+    kg, index = res.appended, new_run_dir(spark, "vector-index")
+    vector_index.build_vector_index(kg, index)
+    return vector_index.search_vector_index(kg, index, _relationship_queries(kg), 10)
 
 
 # ------------------------------------------------------------------ streaming

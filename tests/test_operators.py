@@ -5,14 +5,17 @@ import json
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ecograph.functions.landcover import dominant_class
 from ecograph.functions.text import html_to_text, normalize_entity
 from ecograph.functions.timeparse import compact_time_to_timestamp, compact_time_valid
-from ecograph.operators import crawl, extraction, landcover, news, spatial, vectors
+from ecograph.operators import crawl, extraction, landcover, news, spatial, vector_index, vectors
 from ecograph.operators import graph as graph_ops
 from ecograph.plans.embed import pending_rows
+from ecograph.session import new_run_dir
 from ecograph.sources.schemas import CLASS_NAMES, GAZETTEER, NEWS_INDEX, REPLIES, SCENES
 
 
@@ -280,3 +283,43 @@ def test_page_text_latest_successful_fetch(spark):
     ], "fetch_id long, url string, fetched_at timestamp, http_status int, html string")
     got = [(r.url, r.fetch_id, r.text, r.n_chars) for r in crawl.page_text(df).collect()]
     assert got == [("u", 2, "new", 3)]
+
+
+def _clustered_events(spark, count=1500):
+    """Made-up events whose vectors lie around forty centres; some share a vector, some have none."""
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(40, 16))
+    rows = [(f"e{i:04d}", *[(centres[rng.integers(40)] + 0.3 * rng.normal(size=16)).tolist() for _ in "so"])
+            for i in range(count)]
+    rows += [(f"copy{i:03d}", rows[0][1], []) for i in range(150)] + [("none", [], None), ("zero", [0.0] * 16, [])]
+    events = spark.createDataFrame(rows, "event_id string, subject_embedding array<double>, object_embedding array<double>")
+    asked = [(f"q{i}", (c + 0.3 * rng.normal(size=16)).tolist()) for i, c in enumerate(centres)]
+    return events.repartition(3), spark.createDataFrame(asked + [("empty", []), ("same", rows[0][1])],
+                                                        "query_id string, vector array<double>")
+
+
+def test_vector_index_finds_nine_in_ten(spark):
+    events, asked = _clustered_events(spark)
+    folder = new_run_dir(spark, "test-index")
+    vector_index.build_vector_index(events, folder)
+    got, exact = {}, {}
+    for found, rows in ((got, vector_index.search_vector_index(events, folder, asked)),
+                        (exact, vectors.vector_top_k(spark, events, asked))):
+        for r in rows.collect():
+            found.setdefault(r.query_id, {})[r.rank] = (r.event_id, r.score)
+    assert set(got) == set(exact) and all(sorted(found) == list(range(1, 11)) for found in got.values())
+    hits = sum(len({e for e, _ in got[q].values()} & {e for e, _ in exact[q].values()}) for q in exact)
+    assert hits >= 9 * len(exact)
+    every = {(q, e): s for q, found in exact.items() for e, s in found.values()}
+    assert all(s == pytest.approx(every[q, e]) for q in got for e, s in got[q].values() if (q, e) in every)
+    # 151 events share one vector; the first ten of them by id are the answer.
+    assert [got["same"][r][0] for r in range(1, 11)] == [f"copy{i:03d}" for i in range(10)]
+    with pytest.raises(ValueError):
+        vector_index.search_vector_index(events, folder, asked, k=101)
+
+
+def test_vector_index_of_no_events(spark):
+    events, asked = _clustered_events(spark, 1)
+    folder = new_run_dir(spark, "test-index")
+    vector_index.build_vector_index(events.limit(0), folder)
+    assert vector_index.search_vector_index(events.limit(0), folder, asked).count() == 0
