@@ -119,7 +119,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "d
     edges = written(beside.groupBy("value", "c.side", "c.word").agg(
         F.count("*").alias("times"), F.max("known").alias("known")), "patterns")
     words = texts.select(F.explode(F.split(_words(F.col("text")), " ")).alias("w")).where("w != ''")
-    totals = words.groupBy(F.xxhash64("w").alias("word")).agg(F.count("*").alias("total"))
+    # Stored before the join: Spark would otherwise join, and so shuffle, every single word before it counts them.
+    totals = written(words.groupBy(F.xxhash64("w").alias("word")).agg(F.count("*").alias("total")), "all-word-counts")
     totals = written(totals.join(edges.select("word").distinct(), "word", "left_semi"), "word-counts")
 
     scores = edges.groupBy("value").agg(F.max("known").cast("double").alias("score"))
