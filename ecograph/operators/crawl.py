@@ -24,11 +24,3 @@ def page_text(crawl: DataFrame) -> DataFrame:
     """url, fetch_id, body text and its length in characters."""
     pages = latest_pages(crawl).withColumn("text", html_to_text(F.col("html")))
     return pages.select("url", "fetch_id", "text", F.length("text").cast("int").alias("n_chars"))
-
-
-def crawl_status_summary(crawl: DataFrame, host_col) -> DataFrame:
-    return (
-        crawl.withColumn("host", host_col)
-        .groupBy("host", "http_status")
-        .agg(F.count(F.lit(1)).alias("n_fetches"), F.count_distinct("url").alias("n_urls"))
-    )
