@@ -213,3 +213,18 @@ def scene_classes_for_places(places: DataFrame, scenes: DataFrame, pixels: DataF
     any_value = F.greatest(*[F.col(c).isNotNull() for c in CLASS_NAMES])
     return j.select(*key, "scene_id", "start_time", any_value.alias("has_value"),
                     land_cover_class(F.col("scene_id"), {c: F.col(c) for c in CLASS_NAMES}).alias("land_cover"))
+
+
+def monthly_composite(scenes: DataFrame, pixels: DataFrame) -> DataFrame:
+    """One land-cover map a month from all of its scenes, so that a patch masked in one is filled from another.
+
+    Per month and pixel centre: how many scenes have a pixel there, how many of them an unmasked one, and the class with
+    the highest mean probability over all unmasked values ('no_data' if there are none).
+    """
+    month = scenes.select("scene_id", F.trunc(F.to_date("start_time"), "month").alias("month"))
+    clear = F.greatest(*[F.col(c).isNotNull() for c in CLASS_NAMES])
+    found = pixels.join(month, "scene_id").groupBy("month", "latitude", "longitude").agg(
+        F.count_distinct("scene_id").alias("n_scenes"), F.count_distinct(F.when(clear, F.col("scene_id"))).alias("n_clear"),
+        *[F.avg(c).alias(c) for c in CLASS_NAMES])
+    dominant = F.coalesce(dominant_class({c: F.col(c) for c in CLASS_NAMES}), F.lit(NO_DATA))
+    return found.select("month", "latitude", "longitude", "n_scenes", "n_clear", dominant.alias("dominant_land_cover"))

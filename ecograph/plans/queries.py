@@ -300,6 +300,12 @@ def land_cover_change(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("l.scene_id").alias("last_scene"), F.col("l.land_cover").alias("last_class"))
 
 
+def land_cover_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly land-cover map from all scenes of a month together."""
+    t = _t(spark, data_dir)
+    return landcover.monthly_composite(t.scenes, t.pixels)
+
+
 def scene_cloud_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked-pixel share per scene."""
     t = _t(spark, data_dir)
