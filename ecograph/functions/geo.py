@@ -106,3 +106,63 @@ def ring_bounds(ring: Column) -> dict[str, Column]:
     lons = F.transform(ring, lambda p: p["lon"])
     lats = F.transform(ring, lambda p: p["lat"])
     return {"west": F.array_min(lons), "south": F.array_min(lats), "east": F.array_max(lons), "north": F.array_max(lats)}
+
+
+def _edges_near(polygon: Column, west: Column, south: Column, east: Column, north: Column) -> Column:
+    """True if the box of any edge of the polygon reaches the given closed box."""
+    def near(ring):
+        def reaches(i):
+            a, b = ring[i], ring[i + 1]
+            return ((F.least(a["lon"], b["lon"]) <= east) & (F.greatest(a["lon"], b["lon"]) >= west)
+                    & (F.least(a["lat"], b["lat"]) <= north) & (F.greatest(a["lat"], b["lat"]) >= south))
+
+        return F.when(F.size(ring) >= 2, F.exists(F.sequence(F.lit(0), F.size(ring) - 2), reaches)).otherwise(F.lit(False))
+
+    return F.exists(polygon, near)
+
+
+def cell_level(bounds: dict[str, Column], cell_deg: float) -> Column:
+    """The level whose cells are at least as large as the box. Cells of level n are 2^n times ``cell_deg`` wide."""
+    extent = F.greatest(bounds["east"] - bounds["west"], bounds["north"] - bounds["south"]) / F.lit(cell_deg)
+    return F.when(extent <= 1, F.lit(0)).otherwise(F.ceil(F.log2(F.least(extent, F.lit(360 / cell_deg))))).cast("int")
+
+
+def polygon_cells(polygon: Column, cell_deg: float) -> Column:
+    """Array of struct(level, cx, cy, inner) of cells of several sizes that cover a polygon without overlapping.
+
+    It begins with the few large cells that the polygon's box touches. Those that an edge may cross are quartered, down to
+    level 0; those wholly outside are dropped. Every point of an ``inner`` cell is strictly inside the polygon.
+    """
+    bounds = ring_bounds(polygon[0])
+    top = cell_level(bounds, cell_deg)
+
+    def index(degrees, limit):
+        return F.floor(cell_index(F.greatest(F.lit(-limit), F.least(F.lit(limit), degrees)), cell_deg) / F.pow(F.lit(2), top))
+
+    def cell(level, cx, cy, inner):
+        return F.struct(level.cast("int").alias("level"), cx.cast("long").alias("cx"), cy.cast("long").alias("cy"),
+                        inner.alias("inner"))
+
+    first = F.flatten(F.transform(F.sequence(index(bounds["west"], 180.0), index(bounds["east"], 180.0)), lambda x: F.transform(
+        F.sequence(index(bounds["south"], 90.0), index(bounds["north"], 90.0)), lambda y: cell(top, x, y, F.lit(False)))))
+
+    def judged(level, cx, cy):
+        """The cell in an array of its own, or an empty array if it is wholly outside."""
+        side = F.pow(F.lit(2), level) * F.lit(cell_deg)
+        west, south = cx * side, cy * side
+        slack = side * 1e-9  # a border cell too many costs one exact test
+        border = _edges_near(polygon, west - slack, south - slack, west + side + slack, south + side + slack)
+        inside = polygon_strictly_contains(polygon, west + side / 2, south + side / 2)
+        return F.when(border, F.array(cell(level, cx, cy, F.lit(False)))).when(
+            inside, F.array(cell(level, cx, cy, F.lit(True)))).otherwise(F.array().cast(
+                "array<struct<level:int,cx:bigint,cy:bigint,inner:boolean>>"))
+
+    def quartered(c):
+        quarters = F.array(*(F.struct((c["cx"] * 2 + dx).alias("cx"), (c["cy"] * 2 + dy).alias("cy"))
+                             for dx in (0, 1) for dy in (0, 1)))
+        return F.flatten(F.transform(quarters, lambda q: judged(c["level"] - 1, q["cx"], q["cy"])))
+
+    def finer(cells, _):
+        return F.flatten(F.transform(cells, lambda c: F.when(c["inner"], F.array(c)).otherwise(quartered(c))))
+
+    return F.when(top == 0, first).otherwise(F.aggregate(F.sequence(F.lit(1), F.greatest(top, F.lit(1))), first, finer))

@@ -4,9 +4,9 @@
   2r. An occurrence falls in one cube; a point probes the cubes its +-r range touches
   (at most eight). A chord is never longer than its arc, so no pair within r is
   missed and no pair appears twice. The exact haversine test follows.
-* Point in polygon: tiles are exploded to the longitude-latitude cells their outline
-  box touches; a point joins the tiles of its own cell and year, then ray casting
-  decides strict containment.
+* Point in polygon: tiles are covered with longitude-latitude cells, large ones inside
+  and small ones along the border; a point joins the tiles of its own cells and year, and
+  in border cells ray casting decides strict containment.
 * Box overlap: both boxes are exploded to cells; duplicates from shared cells are
   dropped when the matches of a place are collected.
 """
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ecograph.functions.geo import (
     cell_index,
-    covering_cells,
+    cell_level,
     ecef,
     haversine_m,
+    polygon_cells,
     polygon_strictly_contains,
     ring_bounds,
 )
@@ -113,24 +114,26 @@ def species_richness(
 
 
 def tiles_in_cells(tiles: DataFrame, cell_deg: float) -> DataFrame:
-    b = ring_bounds(F.col("geography_polygon")[0])
-    return tiles.withColumn(
-        "_c", F.explode(covering_cells(b["west"], b["south"], b["east"], b["north"], cell_deg))
-    ).select("tile_id", "year", "npp", "geography_polygon", F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
+    """One row for each cell of a tile: ``level``, ``cx``, ``cy`` and ``polygon``, null where the cell lies wholly inside."""
+    cells = tiles.withColumn("_c", F.explode(polygon_cells(F.col("geography_polygon"), cell_deg)))
+    return cells.select("tile_id", "year", "npp", F.when(~F.col("_c.inner"), F.col("geography_polygon")).alias("polygon"),
+                        "_c.level", "_c.cx", "_c.cy")
 
 
 def containing_tile(points: DataFrame, tiles: DataFrame, key: list[str], cell_deg: float = 0.1) -> DataFrame:
     """Per (point key, year): the lowest-id tile of that year strictly containing the point.
 
     ``points`` carries ``key``, ``latitude``, ``longitude`` and ``year``; the result
-    has ``tile_id`` and ``npp`` of the winning tile (rows only where one exists).
+    has ``tile_id`` and ``npp`` of the winning tile (rows only where one exists). A point looks for tiles in one cell of
+    each size up to that of the largest tile. Only cells on a tile's border need the exact test.
     """
-    p = points.select(*dict.fromkeys(key + ["year", "latitude", "longitude"])).withColumn(
-        "cx", cell_index(F.col("longitude"), cell_deg)
-    ).withColumn("cy", cell_index(F.col("latitude"), cell_deg))
-    t = tiles_in_cells(tiles, cell_deg)
-    j = p.join(t, ["cx", "cy", "year"], "inner").filter(
-        polygon_strictly_contains(F.col("geography_polygon"), F.col("longitude"), F.col("latitude"))
-    )
+    largest = tiles.agg(F.max(cell_level(ring_bounds(F.col("geography_polygon")[0]), cell_deg))).first()[0] or 0
+    levels = F.array(*[F.struct(F.lit(n).alias("level"), F.shiftright(cell_index(F.col("longitude"), cell_deg), n).alias("cx"),
+                                F.shiftright(cell_index(F.col("latitude"), cell_deg), n).alias("cy"))
+                       for n in range(largest + 1)])
+    p = points.select(*dict.fromkeys(key + ["year", "latitude", "longitude"]), F.explode(levels).alias("_c")).select(
+        "*", "_c.*").drop("_c")
+    j = p.join(tiles_in_cells(tiles, cell_deg), ["level", "cx", "cy", "year"]).filter(
+        F.col("polygon").isNull() | polygon_strictly_contains(F.col("polygon"), F.col("longitude"), F.col("latitude")))
     best = j.groupBy(*key, "year").agg(F.min(F.struct("tile_id", "npp")).alias("t"))
     return best.select(*key, "year", F.col("t.tile_id").alias("tile_id"), F.col("t.npp").alias("npp"))
