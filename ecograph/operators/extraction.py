@@ -67,21 +67,32 @@ def parse_chosen(ch: DataFrame) -> DataFrame:
     )
 
 
-def reply_rejects(replies: DataFrame) -> DataFrame:
-    """Articles that yield no triples for a fault, with stage 'reply' and the reason.
+def reply_outcomes(replies: DataFrame) -> DataFrame:
+    """One row per article with any logged call: what came of it, and the call that decides.
 
-    'call_failed' when no call succeeded (call_id of the latest failed call);
-    otherwise the chosen reply's 'not_array', 'bad_element' or 'invalid_json'.
+    ``outcome`` is 'call_failed' when no call succeeded (then the latest failed call), otherwise the chosen reply's
+    'ok', 'empty', 'not_array', 'bad_element' or 'invalid_json'.
     """
-    bad = chosen_rejects(chosen_replies(replies))
+    chosen = chosen_replies(replies).select("gkg_id", reply_status(F.col("reply")).alias("outcome"), "call_id")
     ok_ids = replies.filter(F.col("error").isNull() & F.col("reply").isNotNull()).select("gkg_id").distinct()
     failed = (
         replies.join(ok_ids, "gkg_id", "left_anti")
         .groupBy("gkg_id")
         .agg(F.max_by("call_id", F.struct(F.col("requested_at"), (-F.col("call_id")).alias("n"))).alias("call_id"))
-        .select("gkg_id", F.lit("call_failed").alias("reason"), "call_id")
+        .select("gkg_id", F.lit("call_failed").alias("outcome"), "call_id")
     )
-    return bad.unionByName(failed).select("gkg_id", F.lit("reply").alias("stage"), "reason", "call_id")
+    return chosen.unionByName(failed)
+
+
+def rejected(outcomes: DataFrame) -> DataFrame:
+    """Those outcomes that yield no triples for a fault, with stage 'reply' and the reason."""
+    bad = outcomes.filter(F.col("outcome").isin("call_failed", "not_array", "bad_element", "invalid_json"))
+    return bad.select("gkg_id", F.lit("reply").alias("stage"), F.col("outcome").alias("reason"), "call_id")
+
+
+def reply_rejects(replies: DataFrame) -> DataFrame:
+    """Articles that yield no triples for a fault, with the reason."""
+    return rejected(reply_outcomes(replies))
 
 
 def chosen_rejects(ch: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import copy
 import datetime as dt
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ecograph.operators import crawl, ecology, extraction, landcover, news
 from ecograph.operators.models import article_replies
 from ecograph.sources.schemas import KG_ENRICHED
-from ecograph.sources.store import GraphStore, conform
+from ecograph.sources.store import GraphStore, Write, conform
 from ecograph.sources.tables import Tables
 
 # Default run parameters of the build job.
@@ -49,13 +50,28 @@ def project_graph(rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFr
     )
 
 
-def extracted_triples(tables: Tables, articles: DataFrame | None) -> DataFrame:
-    """Grounded triples, checkpointed: every enrichment reads them several times."""
+class Extraction(NamedTuple):
+    """The steps from replies to triples, each stored, so that counting or reading one again runs nothing again."""
+
+    parsed: DataFrame
+    pages: DataFrame  # url and n_chars
+    triples: DataFrame
+
+
+def extraction_steps(tables: Tables, articles: DataFrame | None) -> Extraction:
+    """Parsed and grounded triples of the given articles (all articles when None), and their pages' lengths."""
     parsed = extraction.parse_replies(tables.replies)
     if articles is not None:
         parsed = parsed.join(articles.select("gkg_id"), "gkg_id", "left_semi")
     parsed = parsed.checkpoint()  # read for the pages' URLs, for place names and for the triples
-    return extraction.extract_graph(parsed, pages_of(tables.crawl, parsed), tables.gazetteer).checkpoint()
+    urls = parsed.select("url") if articles is None else parsed.select("url").unionByName(articles.select("url"))
+    pages = pages_of(tables.crawl, urls).select("url", "n_chars").checkpoint()
+    return Extraction(parsed, pages, extraction.extract_graph(parsed, pages, tables.gazetteer).checkpoint())
+
+
+def extracted_triples(tables: Tables, articles: DataFrame | None) -> DataFrame:
+    """Grounded triples, checkpointed: every enrichment reads them several times."""
+    return extraction_steps(tables, articles).triples
 
 
 def pages_of(fetches: DataFrame, articles: DataFrame) -> DataFrame:
@@ -81,7 +97,11 @@ def with_live_replies(tables: Tables, store: GraphStore, articles: DataFrame, mo
 
 def graph_rows(tables: Tables, articles: DataFrame | None, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Graph rows of the given articles (all articles when None), with only the ``measures`` asked for."""
-    rows = extracted_triples(tables, articles)
+    return enriched_rows(tables, extracted_triples(tables, articles), measures)
+
+
+def enriched_rows(tables: Tables, rows: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Graph rows of grounded triples, with only the ``measures`` asked for."""
     if "net_primary_production" in measures:
         rows = ecology.with_productivity(rows, tables.npp_tiles)
     if "gbif_species_richness" in measures:
@@ -103,35 +123,41 @@ def full_graph(tables: Tables, measures: Sequence[str] = MEASURES) -> DataFrame:
     return graph_rows(tables, arts, measures)
 
 
-def stage_counts(tables: Tables, articles: DataFrame, enriched: DataFrame | None = None,
-                 loaded: DataFrame | None = None) -> DataFrame:
-    """Row counts at each stage for the given selected articles.
+def article_counts(articles: DataFrame, steps: Extraction, outcomes: DataFrame, enriched: DataFrame,
+                   loaded: DataFrame) -> DataFrame:
+    """How far each selected article came, and with how many triples.
 
-    ``enriched`` and ``loaded`` may be passed when a run has already materialized them.
+    Columns: gkg_id, has_text, outcome (of its model calls, null if never asked), n_parsed, n_grounded, n_enriched and
+    n_loaded. Everything is counted from stored steps, not by observing the run: a step that runs twice because an
+    executor was lost would be observed twice.
     """
-    pages = pages_of(tables.crawl, articles)
-    with_text = articles.join(extraction.articles_with_text(pages), "url", "left_semi")
-    chosen = extraction.chosen_replies(tables.replies).select("gkg_id")
-    with_reply = with_text.join(chosen, "gkg_id", "left_semi")
-    # From all articles with text: one whose calls all failed has no reply to choose.
-    rejected = with_text.join(extraction.reply_rejects(tables.replies).select("gkg_id"), "gkg_id", "left_semi")
-    triples = extraction.parse_replies(tables.replies).join(with_reply.select("gkg_id"), "gkg_id", "left_semi")
-    grounded = extracted_triples(tables, articles)
-    enriched = graph_rows(tables, articles) if enriched is None else enriched
-    frames = [("selected", articles), ("with_text", with_text), ("with_reply", with_reply), ("rejected", rejected),
-              ("triples", triples), ("grounded", grounded), ("enriched", enriched),
-              ("loaded", loaded if loaded is not None else enriched)]
-    parts = [f.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, f in frames]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with_text = extraction.articles_with_text(steps.pages).withColumn("has_text", F.lit(True))
+    out = articles.select("gkg_id", "url").join(with_text, "url", "left").join(
+        outcomes.select("gkg_id", "outcome"), "gkg_id", "left")
+    counted = [("n_parsed", steps.parsed, "gkg_id"), ("n_grounded", steps.triples, "article_id"),
+               ("n_enriched", enriched, "article_id"), ("n_loaded", loaded, "article_id")]
+    for name, rows, article in counted:
+        out = out.join(rows.groupBy(F.col(article).alias("gkg_id")).agg(F.count("*").alias(name)), "gkg_id", "left")
+    return out.select("gkg_id", F.coalesce("has_text", F.lit(False)).alias("has_text"), "outcome",
+                      *[F.coalesce(name, F.lit(0).cast("long")).alias(name) for name, _, _ in counted])
+
+
+def stage_counts(counts: DataFrame) -> DataFrame:
+    """One row per stage of a build, 0 included, from its ``article_counts``."""
+    text, outcome = F.col("has_text"), F.col("outcome")
+    failed = outcome.isin("call_failed", "not_array", "bad_element", "invalid_json")
+    stages = {"selected": F.lit(1), "with_text": text.cast("int"), "with_reply": (text & (outcome != "call_failed")).cast("int"),
+              "rejected": (text & failed).cast("int"), "triples": F.when(text, F.col("n_parsed")),
+              "grounded": F.when(text, F.col("n_grounded")), "enriched": F.col("n_enriched"), "loaded": F.col("n_loaded")}
+    sums = counts.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(stage) for stage, n in stages.items()])
+    return sums.unpivot([], list(stages), "stage", "n_rows")
 
 
 class BuildResult:
-    def __init__(self, run_id: str, appended: DataFrame, counts: DataFrame):
+    def __init__(self, run_id: str, appended: DataFrame, articles: DataFrame, counts: DataFrame):
         self.run_id = run_id
         self.appended = appended
+        self.articles = articles  # triples per article, see ``article_counts``
         self.counts = counts
 
 
@@ -167,16 +193,17 @@ def build_enriched_graph(
 
     if model is not None:
         tables = with_live_replies(tables, store, articles, model, started)
-    rows = graph_rows(tables, articles).withColumn("load_timestamp", F.lit(started).cast("timestamp"))
+    steps = extraction_steps(tables, articles)
+    rows = enriched_rows(tables, steps.triples).withColumn("load_timestamp", F.lit(started).cast("timestamp"))
     rows = conform(rows, KG_ENRICHED).checkpoint(eager=True)
 
-    rejects = extraction.reply_rejects(tables.replies).join(articles.select("gkg_id"), "gkg_id", "left_semi")
+    outcomes = outcomes_of(tables.replies, articles)
     null_ids = rows.filter(F.col("event_id").isNull()).select(
         F.col("article_id").alias("gkg_id"), F.lit("graph").alias("stage"), F.lit("null_event_id").alias("reason"),
         F.lit(None).cast("long").alias("call_id"))
     # Articles without a stored row come up again in every run; their rejects are stored once.
     stored = store.rejects().select("gkg_id", "stage", "reason", F.col("call_id").alias("stored_call"))
-    new = rejects.unionByName(null_ids).alias("r").join(
+    new = extraction.rejected(outcomes).unionByName(null_ids).alias("r").join(
         stored.alias("s"), F.expr("r.gkg_id <=> s.gkg_id AND r.stage <=> s.stage AND r.reason <=> s.reason "
                                   "AND r.call_id <=> s.stored_call"), "left_anti")
     store.rejects_table.write(new.withColumn("run_id", F.lit(run_id)))
@@ -190,6 +217,28 @@ def build_enriched_graph(
         store.enriched_table.write(good.filter(F.col("_batch") == b))
         done += 1
     appended = good.filter(F.col("_batch") < done).drop("_batch") if done < batches else good.drop("_batch")
-    counts = stage_counts(tables, articles, rows, appended).withColumn("run_id", F.lit(run_id))
-    store.stage_counts_table.write(counts)
-    return BuildResult(run_id, appended, counts)
+    per_article = article_counts(articles, steps, outcomes, rows, appended).withColumn("run_id", F.lit(run_id)).checkpoint()
+    counts = stage_counts(per_article).withColumn("run_id", F.lit(run_id))
+    store.log.commit(Write(store.article_counts_table, per_article), Write(store.stage_counts_table, counts))
+    return BuildResult(run_id, appended, per_article, counts)
+
+
+def outcomes_of(replies: DataFrame, articles: DataFrame) -> DataFrame:
+    """What came of the model calls of the given articles, stored: the quarantine and the counts both read it."""
+    return extraction.reply_outcomes(replies.join(articles.select("gkg_id"), "gkg_id", "left_semi")).checkpoint()
+
+
+def extract_graph(tables: Tables, store: GraphStore) -> DataFrame:
+    """Grounded triples of all articles with replies.
+
+    Articles whose calls failed or whose reply is unusable go to the store's quarantine, and the triples per article
+    to its ``article_counts``.
+    """
+    run_id = F.lit(uuid.uuid4().hex)
+    articles = tables.replies.groupBy("gkg_id").agg(F.max("url").alias("url")).checkpoint()
+    steps, outcomes = extraction_steps(tables, None), outcomes_of(tables.replies, articles)
+    none = steps.triples.limit(0)
+    counts = article_counts(articles, steps, outcomes, none, none)
+    store.log.commit(Write(store.rejects_table, extraction.rejected(outcomes).withColumn("run_id", run_id)),
+                     Write(store.article_counts_table, counts.withColumn("run_id", run_id)))
+    return steps.triples

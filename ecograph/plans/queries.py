@@ -103,8 +103,8 @@ def ground_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean grounded triples with provenance for crawled articles."""
-    return build_plan.extracted_triples(_t(spark, data_dir), None)
+    """Clean grounded triples with provenance for crawled articles; faulty replies are quarantined."""
+    return build_plan.extract_graph(_t(spark, data_dir), GraphStore(spark, new_run_dir(spark, "extract")))
 
 
 def entity_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,7 +109,7 @@ class StoredTable:
 
 
 class GraphStore:
-    """kg_enriched, kg_embedded, repaired places, the quarantine, live replies and stage counts under one root folder."""
+    """kg_enriched, kg_embedded, repaired places, the quarantine, live replies and counts under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         root = root.rstrip("/")
@@ -124,6 +124,7 @@ class GraphStore:
         self.rejects_table = table("rejects", REJECTS_WITH_RUN)
         self.replies_table = table("replies", REPLIES)
         self.stage_counts_table = table("stage_counts", STAGE_COUNTS)
+        self.article_counts_table = table("article_counts", ARTICLE_COUNTS)
 
     def enriched(self) -> DataFrame:
         return self.enriched_table.read()
@@ -147,6 +148,10 @@ class GraphStore:
 REJECTS_WITH_RUN = T.StructType(list(REJECTS.fields) + [T.StructField("run_id", T.StringType())])
 STAGE_COUNTS = T.StructType([T.StructField("stage", T.StringType()), T.StructField("n_rows", T.LongType()),
                              T.StructField("run_id", T.StringType())])
+ARTICLE_COUNTS = T.StructType([
+    T.StructField("gkg_id", T.StringType()), T.StructField("has_text", T.BooleanType()), T.StructField("outcome", T.StringType()),
+    *[T.StructField(name, T.LongType()) for name in ("n_parsed", "n_grounded", "n_enriched", "n_loaded")],
+    T.StructField("run_id", T.StringType())])
 REPAIRS = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("old_latitude", T.DoubleType()),
                         T.StructField("old_longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType()),
                         T.StructField("longitude", T.DoubleType()), T.StructField("repaired_at", T.TimestampType())])
