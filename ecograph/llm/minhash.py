@@ -23,6 +23,7 @@ ORDERS, STEP = 16, 4  # each order starts at another part of the signature
 VALUES = ORDERS * STEP
 REACH = 12  # how far apart in an order two neighbours may be
 SLICE_ROWS = 1024  # of a region, as many as one task compares with as many others
+SLICE_SHINGLES = 4_000_000  # and no more than about this many shingles, so that few long texts fill a slice too
 BLOCK_ROWS = 65_536
 MULTIPLIERS, OFFSETS = np.random.default_rng(7).integers(0, 2**64, (2, VALUES, 1), "u8")
 MULTIPLIERS |= np.uint64(1)
@@ -176,24 +177,56 @@ def pairs_apart(labels: np.ndarray, values: np.ndarray, sides: np.ndarray, tree:
     return tuple(np.concatenate(parts) for parts in zip(*found, strict=True)) if found else (np.empty(0, "i8"),) * 2
 
 
-def _still_apart(sets: DataFrame, similarity: float) -> DataFrame:
-    """All pairs (a < b) of set ids that may be similar and have different labels, for sets (id, signature, label).
+def joining_links(labels: np.ndarray, sets: list[np.ndarray], one: np.ndarray, other: np.ndarray,
+                  similarity: float) -> np.ndarray:
+    """Which of the candidate pairs to keep so that all groups that similar pairs connect stay connected.
+
+    Pairs are row numbers. One that joins two groups is kept if the full sets are similar; within a group nothing is
+    compared. So fewer pairs are kept than there are labels.
+    """
+    percent = round(100 * similarity)
+    group = {label: label for label in np.unique(labels).tolist()}
+
+    def root(label):
+        while group[label] != label:
+            group[label] = label = group[group[label]]
+        return label
+
+    kept = []
+    for i, (a, b) in enumerate(zip(one.tolist(), other.tolist(), strict=True)):
+        x, y = sets[a], sets[b]
+        if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+            continue
+        first, second = root(labels[a].item()), root(labels[b].item())
+        if first != second:
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            if 100 * both >= percent * (len(x) + len(y) - both):
+                group[second] = first
+                kept.append(i)
+    return np.array(kept, "i8")
+
+
+def _links_apart(sets: DataFrame, named: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (src, dst) that join all similar sets with different labels, for sets (id, signature, n_shingles, label).
 
     Two sets meet if they share the first values of any order. Regions with several labels are dealt out in slices, and
-    each slice outside the region's largest group meets every slice.
+    each slice outside the region's largest group meets every slice. First the signatures tell which sets may have a
+    partner there. The texts of these follow, and the task that holds them confirms their links.
     """
     id_type = sets.schema["id"].dataType.simpleString()
     firsts = F.array(*(F.struct(F.lit(t).alias("tree"), F.substring("signature", t * STEP + 1, STEP).alias("first"))
                        for t in range(ORDERS)))
-    placed = sets.select("id", "label", "signature", F.explode(firsts).alias("o")).select("o.*", "id", "label", "signature")
-    groups = placed.groupBy("tree", "first", "label").agg(F.count("*").alias("n"))
+    placed = sets.select("id", "label", "signature", "n_shingles", F.explode(firsts).alias("o")).select(
+        "o.*", "id", "label", "signature", "n_shingles")
+    load = F.greatest(F.count("*") / SLICE_ROWS, F.sum("n_shingles") / SLICE_SHINGLES)
+    groups = placed.groupBy("tree", "first", "label").agg(load.alias("load"))
     regions = groups.groupBy("tree", "first").agg(
-        F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
-    whole = F.col("n") <= SLICE_ROWS
+        F.sum("load").alias("load"), F.max(F.struct("load", "label")).alias("main"), F.count("*").alias("labels"))
+    whole = F.col("load") <= 1
     regions = regions.where("labels > 1").select(
         "tree", "first", F.col("main.label").alias("main"),
-        F.when(whole, 1).otherwise(F.ceil((F.col("n") - F.col("main.n")) / SLICE_ROWS)).alias("open"),
-        F.when(whole, 0).otherwise(F.ceil(F.col("main.n") / SLICE_ROWS)).alias("closed"))
+        F.when(whole, 1).otherwise(F.greatest(F.lit(1), F.ceil(F.col("load") - F.col("main.load")))).alias("open"),
+        F.when(whole, 0).otherwise(F.ceil("main.load")).alias("closed"))
     regions = written(regions, "regions")
 
     in_main = (F.col("label") == F.col("main")) & (F.col("closed") > 0)
@@ -205,19 +238,30 @@ def _still_apart(sets: DataFrame, similarity: float) -> DataFrame:
     rows = rows.select("tree", "first", F.least("slice", "other").alias("x"), F.greatest("slice", "other").alias("y"),
                        "slice", "id", "label", "signature")
 
-    def compare(table):
+    def candidates(table):
+        """Labels by number, and the pairs that may be similar."""
         sides = table.column("slice").to_numpy()
-        x, y = table.column("x")[0].as_py(), table.column("y")[0].as_py()
+        labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
+        if table.column("x")[0].as_py() != table.column("y")[0].as_py() and sides.min() == sides.max():
+            return labels, np.empty(0, "i8"), np.empty(0, "i8")
+        values = np.frombuffer(b"".join(table.column("signature").to_pylist()), "u1").reshape(-1, VALUES)
+        return labels, *pairs_apart(labels, values, sides, table.column("tree")[0].as_py(), similarity)
+
+    def with_partner(table):
+        _, one, other = candidates(table)
+        return table.take(pa.array(np.union1d(one, other)))
+
+    def confirm(table):
+        labels, one, other = candidates(table)
+        own = [shingles(text.as_py(), words) for text in table.column("text")]
+        kept = joining_links(labels, own, one, other, similarity)
         ids = table.column("id").combine_chunks()
-        one = other = np.empty(0, "i8")
-        if x == y or sides.min() != sides.max():
-            values = np.frombuffer(b"".join(table.column("signature").to_pylist()), "u1").reshape(-1, VALUES)
-            labels = table.column("label").combine_chunks().dictionary_encode().indices.to_numpy()
-            one, other = pairs_apart(labels, values, sides, table.column("tree")[0].as_py(), similarity)
-        return pa.table({"a": ids.take(pa.array(one)), "b": ids.take(pa.array(other))})
+        return pa.table({"src": ids.take(pa.array(one[kept])), "dst": ids.take(pa.array(other[kept]))})
 
-    found = rows.groupBy("tree", "first", "x", "y").applyInArrow(compare, f"a {id_type}, b {id_type}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    place = ["tree", "first", "x", "y"]
+    near = written(rows.groupBy(*place).applyInArrow(with_partner, rows.schema), "sets-with-candidates")
+    texts = near.join(named.hint("merge"), "id")
+    return texts.groupBy(*place).applyInArrow(confirm, f"src {id_type}, dst {id_type}")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -258,9 +302,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, te
     prints = written(_fingerprints(named, words), "fingerprints")
     usable = prints.where("id is not null")
     classes = usable.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.min("signature").alias("signature"))
+        F.min("id").alias("first"), F.min("signature").alias("signature"), F.min("n_shingles").alias("n_shingles"))
     classes = written(classes, "shingle-sets")
-    sets = classes.select(F.col("first").alias("id"), "signature")
+    sets = classes.select(F.col("first").alias("id"), "signature", "n_shingles")
     pairs = written(_candidates(sets, similarity), "candidate-pairs")
 
     involved = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
@@ -278,10 +322,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, te
     apart = apart.where("a_label != b_label").select("a", "b")
     links = links.unionByName(written(_confirmed(apart, texts, words, similarity), "links"))
     labelled = written(sets.join(connected_components(sets, links), "id"), "labelled-sets")
-    rest = written(_still_apart(labelled, similarity), "candidate-pairs").join(pairs, ["a", "b"], "left_anti")
-    involved = rest.select(F.col("a").alias("id")).unionByName(rest.select(F.col("b").alias("id"))).distinct()
-    texts = written(named.join(involved.hint("merge"), "id", "left_semi"), "candidate-texts")
-    more = written(_confirmed(rest, texts, words, similarity), "links")
+    more = written(_links_apart(labelled, named, words, similarity), "links")
     # Equal ids with several texts link the sets of these texts.
     repeated = usable.where("digest is not null").join(classes.select("digest", "first"), "digest").where("id != first")
     repeated = repeated.select(F.col("first").alias("src"), F.col("id").alias("dst"))
