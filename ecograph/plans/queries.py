@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ecograph.functions.embedding import hashed_embedding
 from ecograph.functions.text import normalize_entity
-from ecograph.operators import crawl, ecology, extraction, graph, landcover, models, news, reports, vector_index, vectors
+from ecograph.operators import crawl, ecology, extraction, graph, incidents, landcover, models, news, reports, vector_index, vectors
 from ecograph.plans import build as build_plan
 from ecograph.plans import embed as embed_plan
 from ecograph.plans import questions, updates
@@ -646,3 +646,17 @@ def ingest_occurrences_incremental(spark: SparkSession, data_dir: str) -> DataFr
     for _ in range(2):
         jobs.ingest_occurrences(spark, data_dir, f"{run}/out", f"{run}/_checkpoint")
     return spark.read.parquet(f"{run}/out/clean").select(*jobs.OCC_CLEAN_COLUMNS)
+
+
+# ------------------------------------------------------------------ incidents
+
+
+def group_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the full graph grouped by place and time, since one happening is reported many times."""
+    return incidents.group_incidents(build_plan.full_graph(_t(spark, data_dir), measures=()))
+
+
+def species_near_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each species, how many reported events lie within 1,000 m of its records."""
+    t = _t(spark, data_dir)
+    return incidents.species_near_events(build_plan.full_graph(t, measures=()), t.occurrences)
