@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ecograph.functions.geo import ecef, haversine_m
 from ecograph.operators.graph import connected_components
 from ecograph.operators.skew import salted_join
-from ecograph.operators.spatial import occurrences_in_cubes, pairs_within_distance, points_probing_cubes
+from ecograph.operators.spatial import occurrences_in_cubes, points_probing_cubes, species_near_places
 
 POINT = ["latitude", "longitude"]
 CUBE = ["cx", "cy", "cz"]
@@ -72,7 +72,7 @@ def species_near_events(events: DataFrame, occurrences: DataFrame, radius_m: flo
     """
     events = events.dropna(subset=POINT)
     places = events.groupBy(*POINT).agg(F.count_distinct("event_id").alias("n"), F.max("publish_date").alias("last"))
-    near = pairs_within_distance(places.select(*POINT), occurrences.where("species IS NOT NULL"), radius_m).distinct().checkpoint()
+    near = species_near_places(places, occurrences, radius_m).checkpoint()
     by_place = near.join(places, POINT).groupBy("species").agg(
         F.sum("n").alias("n_events"), F.count("*").alias("n_places"), F.max("last").alias("last_date"))
     named = events.dropna(subset=["article_id"]).groupBy("article_id").agg(

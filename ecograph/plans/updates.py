@@ -31,9 +31,9 @@ def near_new_tiles(events: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def near_new_records(events: DataFrame, occurrences: DataFrame) -> DataFrame:
     """event_id of events within the richness radius of one of the ``occurrences``."""
-    points = events.select("latitude", "longitude").distinct()
-    found = spatial.pairs_within_distance(points, occurrences, ecology.RADIUS_M).select("latitude", "longitude")
-    return events.join(found.distinct(), ["latitude", "longitude"], "left_semi").select("event_id")
+    # Which species it is doesn't matter, so all records count as one.
+    found = spatial.species_near_places(events, occurrences.withColumn("species", F.lit("any")), ecology.RADIUS_M)
+    return events.join(found, ["latitude", "longitude"], "left_semi").select("event_id")
 
 
 def near_new_scenes(events: DataFrame, scenes: DataFrame) -> DataFrame:
