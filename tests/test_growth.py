@@ -31,3 +31,14 @@ def test_species_near_a_busy_place_are_settled_for_many_points_at_once(spark):
     counts = {(r.latitude, r.longitude): r.n_species for r in spatial.species_count_near_places(p, o).collect()}
     assert counts == {at: sum(e[:2] == at for e in expected) for at in points[:-1]}
     assert spatial.near_species(p, o).single.count() < len(expected) / 2
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    folder, out = new_run_dir(spark, "test-backlog"), new_run_dir(spark, "test-backlog-out")
+    rows = spark.range(40).select(F.format_string("%d", "id").alias("GKGRECORDID"), F.lit("u").alias("DocumentIdentifier"),
+                                  F.lit(20240101000000).alias("Date"), F.lit("").alias("Themes"), F.lit("").alias("Locations"))
+    rows.repartition(4).write.parquet(f"{folder}/news_index.parquet")
+    jobs.dedup_news(spark, folder, f"{out}/rows", f"{out}/progress")
+    assert spark.read.parquet(f"{out}/rows").count() == 40
+    commits = f"{out}/progress/commits".removeprefix("file:")
+    assert [name for name in os.listdir(commits) if name.isdigit()] == ["0"]
