@@ -42,3 +42,13 @@ def test_a_backlog_of_small_files_is_one_batch(spark):
     assert spark.read.parquet(f"{out}/rows").count() == 40
     commits = f"{out}/progress/commits".removeprefix("file:")
     assert [name for name in os.listdir(commits) if name.isdigit()] == ["0"]
+
+
+def test_composite_counts_scenes_without_multiplying_pixels(spark):
+    scenes = spark.createDataFrame([(1, dt.datetime(2024, 3, 1)), (2, dt.datetime(2024, 3, 31))], "scene_id long, start_time timestamp_ntz")
+    columns = f"scene_id long, {POINTS}, {', '.join(f'{c} double' for c in CLASS_NAMES)}"
+    masked, clear = [None] * 9, [0.1, 0.9, *[0.0] * 7]
+    pixels = spark.createDataFrame([(1, 28.0, 84.0, *masked), (2, 28.0, 84.0, *clear), (2, 28.0, 84.0, *clear), (1, 28.0, 84.1, *masked)], columns)
+    composite = landcover.monthly_composite(scenes, pixels)
+    assert sorted(tuple(r)[2:] for r in composite.collect()) == [(84.0, 2, 1, "trees"), (84.1, 1, 0, "no_data")]
+    assert "Expand" not in composite._jdf.queryExecution().toString()
