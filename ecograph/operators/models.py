@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +58,7 @@ def generate_replies(prompts: DataFrame, model_factory: Callable, batch_size: in
     with a null reply and the whole error text. Store the replies before using them: a real model may answer
     differently if Spark recomputes a stage.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(rows: Iterator[Row]) -> Iterator[tuple]:
         generate = model_factory()
 
         def answers(chunk: list[str]) -> list[tuple]:
@@ -68,12 +69,13 @@ def generate_replies(prompts: DataFrame, model_factory: Callable, batch_size: in
                     return [(None, f"{type(e).__name__}: {e}")]
                 return [answer for prompt in chunk for answer in answers([prompt])]
 
-        for pdf in batches:
-            texts = pdf["prompt"].tolist()
-            found = [a for i in range(0, len(texts), batch_size) for a in answers(texts[i:i + batch_size])]
-            yield pdf[["gkg_id", "part"]].assign(reply=[a[0] for a in found], error=[a[1] for a in found])
+        for group in batched(rows, batch_size):
+            for row, answer in zip(group, answers([row.prompt for row in group]), strict=True):
+                yield row.gkg_id, row.part, *answer
 
-    return prompts.select("gkg_id", "part", "prompt").mapInPandas(run, REPLY_SCHEMA)
+    # Rows come to Python a few at a time. Prompts are long, and a DataFrame of thousands would fill a worker's memory.
+    replies = prompts.select("gkg_id", "part", "prompt").rdd.mapPartitions(run)
+    return prompts.sparkSession.createDataFrame(replies, REPLY_SCHEMA, verifySchema=False)
 
 
 # What the model is told before each piece of text. The reply parser reads these keys; everything else is optional.

@@ -52,3 +52,19 @@ def test_composite_counts_scenes_without_multiplying_pixels(spark):
     composite = landcover.monthly_composite(scenes, pixels)
     assert sorted(tuple(r)[2:] for r in composite.collect()) == [(84.0, 2, 1, "trees"), (84.1, 1, 0, "no_data")]
     assert "Expand" not in composite._jdf.queryExecution().toString()
+
+
+def _memory_model():
+    import resource
+
+    used = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+    start = used()
+    return lambda prompts: [str(used() - start) for _ in prompts]
+
+
+def test_prompts_reach_a_model_a_few_at_a_time(spark):
+    prompts = spark.range(0, 10_000, 1, 1).select(
+        F.col("id").cast("string").alias("gkg_id"), F.lit(0).alias("part"), F.repeat(F.lit("é"), 8000).alias("prompt"))
+    found = generate_replies(prompts, _memory_model).agg(F.count("*"), F.max(F.col("reply").cast("int"))).first()
+    assert found[0] == 10_000
+    assert found[1] < 60  # MB; all prompts together take 160
