@@ -31,8 +31,9 @@ def near_new_tiles(events: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def near_new_records(events: DataFrame, occurrences: DataFrame) -> DataFrame:
     """event_id of events within the richness radius of one of the ``occurrences``."""
-    # Which species it is doesn't matter, so all records count as one.
-    found = spatial.species_near_places(events, occurrences.withColumn("species", F.lit("any")), ecology.RADIUS_M)
+    # Which species it is doesn't matter, and records without one count too.
+    named = occurrences.withColumn("species", F.coalesce("species", F.lit("")))
+    found = spatial.species_count_near_places(events, named, ecology.RADIUS_M).where("n_species > 0")
     return events.join(found, ["latitude", "longitude"], "left_semi").select("event_id")
 
 

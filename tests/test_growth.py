@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -33,6 +34,20 @@ def test_species_near_a_busy_place_are_settled_for_many_points_at_once(spark):
     assert spatial.near_species(p, o).single.count() < len(expected) / 2
 
 
+def test_species_counts_add_up_over_parts_and_leave_the_tasks_only_as_numbers(spark):
+    rnd = random.Random(8)
+    at = lambda: (27.5 + rnd.uniform(-0.02, 0.02), 85.0 + rnd.uniform(-0.02, 0.02))
+    p = spark.createDataFrame([at() for _ in range(200)], POINTS)
+    o = spark.createDataFrame([(f"s{rnd.randrange(90)}", *at()) for _ in range(2000)], RECORDS)
+    pairs = spatial.pairs_within_distance(p, o).distinct()
+    expected = {tuple(r) for r in pairs.groupBy("latitude", "longitude").count().collect()}
+    counts = spatial.species_count_near_places(p, o, rows_per_split=150)
+    assert {tuple(r) for r in counts.where("n_species > 0").collect()} == expected
+    assert not re.search(r"Aggregate \[.*\bspecies#", counts._jdf.queryExecution().optimizedPlan().toString())
+    near = spatial.near_species(p, o, rows_per_split=150)
+    assert near.shared.distinct().count() == near.shared.count() and near.single.distinct().count() == near.single.count()
+
+
 def test_a_backlog_of_small_files_is_one_batch(spark):
     folder, out = new_run_dir(spark, "test-backlog"), new_run_dir(spark, "test-backlog-out")
     rows = spark.range(40).select(F.format_string("%d", "id").alias("GKGRECORDID"), F.lit("u").alias("DocumentIdentifier"),
