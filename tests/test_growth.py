@@ -7,10 +7,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from ecograph.operators import landcover, spatial
+from ecograph.functions.text import like_contains
+from ecograph.operators import extraction, landcover, spatial
 from ecograph.operators.models import generate_replies
 from ecograph.session import new_run_dir
-from ecograph.sources.schemas import CLASS_NAMES
+from ecograph.sources.schemas import CLASS_NAMES, RAW_TABLES
 from ecograph.streaming import jobs
 
 POINTS = "latitude double, longitude double"
@@ -83,3 +84,29 @@ def test_prompts_reach_a_model_a_few_at_a_time(spark):
     found = generate_replies(prompts, _memory_model).agg(F.count("*"), F.max(F.col("reply").cast("int"))).first()
     assert found[0] == 10_000
     assert found[1] < 60  # MB; all prompts together take 160
+
+
+def test_replies_are_parsed_once_and_python_sees_each_place_name_once(spark):
+    replies = spark.createDataFrame([], RAW_TABLES["replies"])
+    parsed = extraction.parse_replies(replies)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
+    places = spark.createDataFrame([], RAW_TABLES["gazetteer"])
+    plan = extraction.ground_locations(parsed.checkpoint(), places)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # names in replies, and names of the gazetteer
+
+
+def test_records_far_from_all_places_are_not_shuffled(spark):
+    p = spark.createDataFrame([(27.5, 85.0)], POINTS)
+    o = spark.createDataFrame([("near", 27.501, 85.0), ("far", 12.0, 77.0)], RECORDS)
+    counts = spatial.species_count_near_places(p, o)
+    assert [tuple(r) for r in counts.collect()] == [(27.5, 85.0, 1)]
+    assert "BroadcastHashJoin [rx" in counts._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_a_pattern_is_tried_only_on_texts_with_its_plain_part(spark):
+    rows = spark.createDataFrame([("XENV_WATERX",), ("ENV-WATER",), ("ENVWATER",), ("env_water",), ("100%",), (None,)], "t string")
+    found = rows.select(like_contains(F.col("t"), "ENV_WATER"), like_contains(F.col("t"), "0%"), like_contains(F.col("t"), "_"))
+    assert [tuple(r) for r in found.collect()] == [(True, False, True), (True, False, True), (False, False, True),
+                                                   (False, False, True), (False, True, True), (None, None, None)]
+    assert "Contains" in rows.where(like_contains(F.col("t"), "ENV_WATER"))._jdf.queryExecution().optimizedPlan().toString()
