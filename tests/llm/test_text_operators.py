@@ -181,3 +181,13 @@ def test_contexts_of_known_data_find_unknown_identifiers(spark):
 
 def test_tokenizer_folder_can_be_given():
     assert tokenizer_path("x.json", "/some/where") == os.path.join("/some/where", "x.json")
+
+
+def test_a_search_samples_the_positions_of_its_index(monkeypatch):
+    item = "seven grey herons stood still beside the frozen mill pond"
+    index = ItemIndex([(1, item)], 0.1, 8, 0.999)
+    # Drawing them again for each block of text took longer than looking the samples up.
+    monkeypatch.setattr("ecograph.llm.decontaminate._positions", None)
+    assert index.leaks([f"At dawn {item}.", item.replace("herons", "geese"), "the mill pond"]) == [
+        [{"item_id": 1, "start": 8, "end": 8 + len(item), "edits": 0}],
+        [{"item_id": 1, "start": 0, "end": len(item) - 1, "edits": 1}], []]
