@@ -5,8 +5,11 @@ import os
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from ecograph.functions.geo import EARTH_RADIUS_M
+from ecograph.functions.nearby import species_by_cube
 from ecograph.functions.text import like_contains
 from ecograph.operators import extraction, landcover, spatial
 from ecograph.operators.models import generate_replies
@@ -110,3 +113,18 @@ def test_a_pattern_is_tried_only_on_texts_with_its_plain_part(spark):
     assert [tuple(r) for r in found.collect()] == [(True, False, True), (True, False, True), (False, False, True),
                                                    (False, False, True), (False, True, True), (None, None, None)]
     assert "Contains" in rows.where(like_contains(F.col("t"), "ENV_WATER"))._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_species_of_many_quiet_places_are_found_together():
+    rnd = np.random.default_rng(3)
+    places, records = (np.stack([27 + rnd.uniform(0, 0.3, n), 85 + rnd.uniform(0, 0.3, n)]) for n in (400, 3000))
+    species = rnd.integers(0, 25, 3000)
+    results = list(species_by_cube(places, np.arange(400) // 2, records, species, 25, 1000.0))
+    found = {(int(p), int(s)) for _, _, place, near in results for p, s in zip(place, near)}
+    found |= {(2 * int(c) + i, int(s)) for cube, shared, _, _ in results for c, s in zip(cube, shared) for i in (0, 1)}
+    lat, lon = np.radians(places)[:, :, None], np.radians(records)[:, None]
+    (lat1, lon1), (lat2, lon2) = lat, lon
+    a = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    near = np.argwhere(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(a)) <= 1000)
+    assert found == {(int(p), int(species[r])) for p, r in near} and len(found) > 400
+    assert len(results) == 1
