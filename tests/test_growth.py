@@ -128,3 +128,16 @@ def test_species_of_many_quiet_places_are_found_together():
     near = np.argwhere(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(a)) <= 1000)
     assert found == {(int(p), int(species[r])) for p, r in near} and len(found) > 400
     assert len(results) == 1
+
+
+def test_theme_counts_take_one_batch_for_one_backlog(spark):
+    run = new_run_dir(spark, "test-themes")
+    rows = [(f"{day}-{i}", f"https://news.example/{i}", int(f"202401{day}101500"), "FLOOD;RIVER", None)
+            for day in (10, 20) for i in range(3)]
+    spark.createDataFrame(rows, RAW_TABLES["news_index"]).coalesce(1).write.parquet(f"{run}/news_index.parquet")
+    jobs.theme_counts_stream(spark, run, f"{run}/counts", f"{run}/_checkpoint")
+    counts = jobs.read_theme_counts(spark, f"{run}/counts").collect()
+    assert sorted((r.window_start.day, r.theme, r.n_records) for r in counts) == [
+        (10, "FLOOD", 3), (10, "RIVER", 3), (20, "FLOOD", 3), (20, "RIVER", 3)]
+    commits = os.listdir(f"{run.removeprefix('file:')}/_checkpoint/commits")
+    assert [c for c in commits if c.isdigit()] == ["0"]
