@@ -77,8 +77,10 @@ def species_near_events(events: DataFrame, occurrences: DataFrame, radius_m: flo
         F.sum("n").alias("n_events"), F.count("*").alias("n_places"), F.max("last").alias("last_date"))
     named = events.dropna(subset=["article_id"]).groupBy("article_id").agg(
         F.sort_array(F.collect_set(F.struct(*POINT))).alias("places"))
-    named = named.groupBy("places").agg(F.count("*").alias("n")).select("places", "n", F.explode("places").alias("p"))
-    by_article = near.join(named.select("places", "n", "p.*"), POINT).select("species", "places", "n").distinct().groupBy(
+    # One article stands for all that name the same places, so that long lists of places need not be compared again.
+    named = named.groupBy("places").agg(F.count("*").alias("n"), F.min("article_id").alias("article")).select(
+        "article", "n", F.explode("places").alias("p"))
+    by_article = near.join(named.select("article", "n", "p.*"), POINT).select("species", "article", "n").distinct().groupBy(
         "species").agg(F.sum("n").alias("n_articles"))
     return by_place.join(by_article, "species", "left").select(
         "species", "n_events", F.coalesce("n_articles", F.lit(0).cast("long")).alias("n_articles"), "n_places", "last_date")

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 from ecograph.operators import incidents
 
@@ -57,3 +58,5 @@ def test_species_count_events_articles_and_places_once(spark):
             expected.setdefault(species, set()).update(near)
     assert {tuple(r) for r in got.collect()} == {
         (s, len(e), len({r[1] for r in e}), len({r[3:] for r in e}), max(r[2] for r in e)) for s, e in expected.items()}
+    # Lists of places are not shuffled once for each species near them.
+    assert not re.search(r"Aggregate \[species#\d+, places#", got._jdf.queryExecution().optimizedPlan().toString())
